@@ -51,13 +51,13 @@ def read_dimensions(spark: SparkSession, store: str) -> Dimensions:
     return Dimensions(*(read_table(spark, store, n) for n in ("team", "player", "game")))
 
 
-def validate_records(records: DataFrame, dims: Dimensions, unique_positions: bool = False) -> DataFrame:
+def validate_records(records: DataFrame, dims: Dimensions, unique_positions: bool = False, keep_value: bool = False) -> DataFrame:
     """Validated records in the stored layout (see ``STORED_COLUMNS``).
 
     A topic position is unique (Kafka never repeats one in a read), so by
     default no deduplication shuffle is spent; ``unique_positions`` collapses
     copies of a record read twice, for inputs stitched from overlapping exports.
-    The raw value is kept only for rejects.
+    The raw value is kept only for rejects unless ``keep_value``.
     """
     if unique_positions:
         records = ops.unique_records(records)
@@ -72,7 +72,7 @@ def validate_records(records: DataFrame, dims: Dimensions, unique_positions: boo
         F.col("_losing_first").alias("losingTeamFirst"),
         F.col("_losing_other").alias("losingTeamOther"),
         F.col("_losing_is_array").alias("losingTeamIsArray"),
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        (F.col("value") if keep_value else F.when(F.col("reason").isNotNull(), F.col("value"))).alias("value"),
         "reason",
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
     )

@@ -1,13 +1,15 @@
-"""Player box scores and game leaders over a stored event store."""
+"""Player box scores, leaders, season reports and shot reports over a stored event store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtside.functions.scoring import COMPAT, STANDARD
 from courtside.operators import box_score as bs
+from courtside.operators import player_stats as ps
+from courtside.operators import shots as sh
 from courtside.session import scratch_path
-from courtside.sources.tables import read_event_store, write_table
+from courtside.sources.tables import read_event_store, read_table, write_table
 
 
 def box_score(spark: SparkSession, store: str) -> DataFrame:
@@ -68,3 +70,79 @@ def player_statistics_table(spark: SparkSession, store: str) -> DataFrame:
     """Run :func:`player_statistics_job` into a fresh folder under the checkpoint
     location and return the table it wrote."""
     return player_statistics_job(spark, store, scratch_path(spark, "player-statistics"), show=False)
+
+
+def shooting_percentages(spark: SparkSession, store: str) -> DataFrame:
+    """Declared shooting percentages of each standard box-score row."""
+    return ps.shooting_percentages(box_score_standard(spark, store))
+
+
+def assist_percentage(spark: SparkSession, store: str) -> DataFrame:
+    """Each player's share of roster teammates' made field goals they assisted."""
+    events = read_event_store(spark, store)
+    return ps.assist_percentage(events, bs.box_score(events, STANDARD), read_table(spark, store, "player"))
+
+
+def player_statistics_declared(spark: SparkSession, store: str, as_of: str | None = None) -> DataFrame:
+    """The declared 24-column statistics rows; ``as_of`` defaults to the current time."""
+    events = read_event_store(spark, store)
+    stamp = F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()
+    return ps.player_statistics_declared(events, bs.box_score(events, STANDARD), read_table(spark, store, "player"), stamp)
+
+
+def player_statistics_declared_job(spark: SparkSession, store: str, output: str, as_of: str | None = None) -> DataFrame:
+    """Write ``player_statistics`` in its declared column types and order; return it."""
+    path = write_table(player_statistics_declared(spark, store, as_of), output, "player_statistics", mode="overwrite")
+    return spark.read.parquet(path)
+
+
+def player_statistics_declared_table(spark: SparkSession, store: str) -> DataFrame:
+    return player_statistics_declared_job(spark, store, scratch_path(spark, "player-statistics-declared"))
+
+
+def season_player_totals(spark: SparkSession, store: str) -> DataFrame:
+    return ps.season_player_totals(read_event_store(spark, store))
+
+
+def season_scoring_leaders_topk(spark: SparkSession, store: str, k: int = 10, min_games: int = 1) -> DataFrame:
+    return ps.season_scoring_leaders_topk(season_player_totals(spark, store), read_table(spark, store, "player"), k, min_games)
+
+
+def player_rolling_points(spark: SparkSession, store: str) -> DataFrame:
+    return ps.player_rolling_points(box_score_standard(spark, store), read_table(spark, store, "game"))
+
+
+def game_leaders_by_category(spark: SparkSession, store: str) -> DataFrame:
+    return ps.game_leaders_by_category(ps.per_game_categories(read_event_store(spark, store)))
+
+
+def double_doubles(spark: SparkSession, store: str) -> DataFrame:
+    return ps.double_doubles(ps.per_game_categories(read_event_store(spark, store)))
+
+
+def foul_breakdown(spark: SparkSession, store: str) -> DataFrame:
+    return ps.foul_breakdown(read_event_store(spark, store))
+
+
+def shot_zone_efficiency(spark: SparkSession, store: str) -> DataFrame:
+    return sh.shot_zone_efficiency(read_event_store(spark, store))
+
+
+def shot_clock_efficiency(spark: SparkSession, store: str) -> DataFrame:
+    return sh.shot_clock_efficiency(read_event_store(spark, store))
+
+
+def shot_distance_quantiles_approx(spark: SparkSession, store: str) -> DataFrame:
+    return sh.shot_distance_quantiles(read_event_store(spark, store))
+
+
+def assist_pairs(spark: SparkSession, store: str) -> DataFrame:
+    return sh.assist_pairs(read_event_store(spark, store))
+
+
+def pass_network(spark: SparkSession, store: str) -> DataFrame:
+    return sh.pass_network(read_event_store(spark, store))
+
+
+def check_shot_consistency(spark: SparkSession, store: str) -> DataFrame:
+    return sh.check_shot_consistency(read_event_store(spark, store))
