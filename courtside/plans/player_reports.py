@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtside.functions.scoring import COMPAT, STANDARD
 from courtside.operators import box_score as bs
+from courtside.operators import graph as gr
+from courtside.operators import models as md
 from courtside.operators import player_stats as ps
 from courtside.operators import shots as sh
+from courtside.operators.events import attach_own_details
 from courtside.session import scratch_path
 from courtside.sources.tables import read_event_store, read_table, write_table
 
@@ -146,3 +149,25 @@ def pass_network(spark: SparkSession, store: str) -> DataFrame:
 
 def check_shot_consistency(spark: SparkSession, store: str) -> DataFrame:
     return sh.check_shot_consistency(read_event_store(spark, store))
+
+
+def pass_network_pagerank(spark: SparkSession, store: str) -> DataFrame:
+    """Weighted PageRank of players over completed passes."""
+    nodes, edges = gr.pass_graph(sh.stored_passes(read_event_store(spark, store)))
+    return gr.pagerank(nodes, edges)
+
+
+def shot_make_model(spark: SparkSession, store: str) -> DataFrame:
+    """Make probability of every stored shot."""
+    return md.shot_make_model(read_event_store(spark, store).shot_event)
+
+
+def player_style_clusters(spark: SparkSession, store: str) -> DataFrame:
+    """Players grouped into playing styles by their per-game rates."""
+    events = read_event_store(spark, store)
+    wide = attach_own_details(
+        events.game_event.select("eventId", "gameId", "playerId", "eventType"),
+        events.details(),
+        {"shot_event": ["shotType"], "pass_event": ["passOutcome"]},
+    )
+    return md.player_style_clusters(md.player_style_features(wide))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.operators import models as md
 from courtside.operators import team_stats as ts
 from courtside.operators import timeline as tl
 from courtside.sources.tables import read_event_store, read_table
@@ -47,3 +48,11 @@ def game_score_timeline(spark: SparkSession, store: str) -> DataFrame:
 
 def scoring_runs(spark: SparkSession, store: str) -> DataFrame:
     return tl.scoring_runs(tl.scoring_plays(read_event_store(spark, store), read_table(spark, store, "game")))
+
+
+def win_probability_model(spark: SparkSession, store: str) -> DataFrame:
+    """Home win probability after every scoring play."""
+    events = read_event_store(spark, store)
+    game = read_table(spark, store, "game")
+    timeline = tl.game_score_timeline(tl.scoring_plays(events, game))
+    return md.win_probability(timeline, ts.game_final_scores(events, game), md.game_bounds(events.game_event))
