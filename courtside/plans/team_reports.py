@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import models as md
+from courtside.operators import possessions as pos
 from courtside.operators import team_stats as ts
 from courtside.operators import timeline as tl
 from courtside.sources.tables import read_event_store, read_table
@@ -56,3 +57,38 @@ def win_probability_model(spark: SparkSession, store: str) -> DataFrame:
     game = read_table(spark, store, "game")
     timeline = tl.game_score_timeline(tl.scoring_plays(events, game))
     return md.win_probability(timeline, ts.game_final_scores(events, game), md.game_bounds(events.game_event))
+
+
+def possession_sequences(spark: SparkSession, store: str) -> DataFrame:
+    """Each game's possessions with their team, time span, events and points."""
+    return pos.possession_sequences(read_event_store(spark, store))
+
+
+def _topic_intervals(spark: SparkSession, store: str) -> DataFrame:
+    from courtside.plans.ingest import accepted_events
+
+    return pos.on_court_intervals(accepted_events(spark, store))
+
+
+def minutes_played(spark: SparkSession, store: str) -> DataFrame:
+    """Playing time per player and game from the substitutions on the topic."""
+    return pos.minutes_played(_topic_intervals(spark, store))
+
+
+def plus_minus(spark: SparkSession, store: str) -> DataFrame:
+    """Point differential per player and game while on court, from the topic.
+
+    The accepted events feed both the on-court intervals and the score
+    timeline, so the columns they need are written once to the checkpoint
+    folder instead of decoding the topic twice.
+    """
+    from courtside.plans.ingest import accepted_events
+    from courtside.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    columns = ["eventId", "gameId", "timestamp", "teamId", "playerId", "eventType", "shotType", "madeShot",
+               "enteringPlayerId", "leavingPlayerId"]
+    events = accepted_events(spark, store).select(*columns).checkpoint()
+    game = read_table(spark, store, "game")
+    timeline = tl.game_score_timeline(tl.scoring_plays_wide(events, game))
+    return pos.plus_minus(pos.on_court_intervals(events), timeline, game)
