@@ -64,3 +64,8 @@ def producer_shot_points(shot_type: str = "shotType", made: str = "madeShot") ->
         .when(shot_type_is(THREE, shot_type), F.lit(3))
         .otherwise(F.lit(2))
     )
+
+
+def assist_on_make(made: str = "madeShot", assist: str = "assistPlayerId") -> Column:
+    """The assisting player only when the shot was made; a miss carries no assist."""
+    return F.when(is_made(made), F.col(assist))

@@ -76,3 +76,15 @@ def read_event_store(spark: SparkSession, store: str) -> EventStore:
 def event_store_from(game_event: DataFrame, details: dict[str, DataFrame]) -> EventStore:
     """Build an ``EventStore`` from in-memory frames (for example, fresh ingest output)."""
     return EventStore(game_event=game_event.select(*GAME_EVENT_COLUMNS), **{n: details[n] for n in STORED_DETAIL_TABLES})
+
+
+def create_tables(spark: SparkSession, store: str, names=None) -> dict[str, str]:
+    """Create empty tables with their declared schemas in ``store`` (existing ones are kept)."""
+    from courtside.schema import TABLE_SCHEMAS
+
+    made = {}
+    for name in names or TABLE_SCHEMAS:
+        path = table_path(store, name)
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.mode("ignore").parquet(path)
+        made[name] = path
+    return made
