@@ -92,3 +92,17 @@ def plus_minus(spark: SparkSession, store: str) -> DataFrame:
     game = read_table(spark, store, "game")
     timeline = tl.game_score_timeline(tl.scoring_plays_wide(events, game))
     return pos.plus_minus(pos.on_court_intervals(events), timeline, game)
+
+
+def lineup_stints(spark: SparkSession, store: str) -> DataFrame:
+    """Each team's stints between substitutions with players on court and points for and against."""
+    from courtside.plans.ingest import accepted_events
+    from courtside.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    columns = ["eventId", "gameId", "timestamp", "teamId", "playerId", "eventType", "shotType", "madeShot",
+               "enteringPlayerId", "leavingPlayerId"]
+    events = accepted_events(spark, store).select(*columns).checkpoint()
+    game = read_table(spark, store, "game")
+    timeline = tl.game_score_timeline(tl.scoring_plays_wide(events, game))
+    return pos.lineup_stints(pos.on_court_intervals(events), events, timeline, game)
