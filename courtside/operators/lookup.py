@@ -10,13 +10,25 @@ from pyspark.sql import Column, DataFrame, functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_ROW_COUNTS: dict[tuple[str, int], int] = {}
+
+
+def row_count(dim: DataFrame) -> int:
+    """Rows of ``dim``, counted once per application and logical plan."""
+    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = dim.count()
+    return _ROW_COUNTS[key]
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    Counting a dimension is one cheap job over a small table; when it is larger
-    the frame is returned unmarked and Spark plans a shuffle join.
+    Counting a dimension is one cheap job over a small table (remembered for
+    the same plan); when it is larger the frame is returned unmarked and Spark
+    plans a shuffle join.
     """
-    n = dim.count()
+    n = row_count(dim)
     return F.broadcast(dim) if n <= max_rows else dim
 
 

@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from courtside.operators import feed as fd
 from courtside.operators import ingest as ops
 from courtside.plans.ingest import accepted_events, read_dimensions, validate_records
+from courtside.session import checkpoint_dir
 from courtside.sources.tables import read_table
 from courtside.sources.wire import read_wire
 
 
+def _materialized(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The needed columns written once to the checkpoint folder, so a plan that
+    reads them twice does not decode the topic twice."""
+    checkpoint_dir(df.sparkSession)
+    return df.select(*columns).checkpoint()
+
+
 def late_events(spark: SparkSession, store: str) -> DataFrame:
-    return fd.late_events(accepted_events(spark, store))
+    events = _materialized(accepted_events(spark, store), ["eventId", "kafka_partition", "kafka_offset", "gameId", "timestamp"])
+    return fd.late_events(events)
 
 
 def replayed_messages(spark: SparkSession, store: str) -> DataFrame:
@@ -22,7 +31,10 @@ def replayed_messages(spark: SparkSession, store: str) -> DataFrame:
 def deduplicate_replays(spark: SparkSession, store: str) -> DataFrame:
     """Accepted events, first copy of each byte-identical payload only."""
     validated = validate_records(read_wire(spark, store), read_dimensions(spark, store), keep_value=True)
-    accepted = validated.where(F.col("status") == "accepted")
+    accepted = _materialized(
+        validated.where(F.col("status") == "accepted"),
+        ["kafka_partition", "kafka_offset", "kafka_time", "value", "eventId", "timestamp", "gameId", "eventType", "teamId", "playerId"],
+    )
     kept = fd.deduplicate_replays(accepted)
     return ops.game_events(kept)
 
