@@ -90,8 +90,8 @@ def plus_minus(spark: SparkSession, store: str) -> DataFrame:
                "enteringPlayerId", "leavingPlayerId"]
     events = accepted_events(spark, store).select(*columns).checkpoint()
     game = read_table(spark, store, "game")
-    timeline = tl.game_score_timeline(tl.scoring_plays_wide(events, game))
-    return pos.plus_minus(pos.on_court_intervals(events), timeline, game)
+    timeline = tl.game_score_timeline(tl.scoring_plays_wide(events, game)).checkpoint()
+    return pos.plus_minus(pos.on_court_intervals(events).checkpoint(), timeline, game)
 
 
 def lineup_stints(spark: SparkSession, store: str) -> DataFrame:
@@ -104,5 +104,8 @@ def lineup_stints(spark: SparkSession, store: str) -> DataFrame:
                "enteringPlayerId", "leavingPlayerId"]
     events = accepted_events(spark, store).select(*columns).checkpoint()
     game = read_table(spark, store, "game")
-    timeline = tl.game_score_timeline(tl.scoring_plays_wide(events, game))
-    return pos.lineup_stints(pos.on_court_intervals(events), events, timeline, game)
+    # Intervals and the score timeline feed several branches of the plan; writing
+    # them once keeps each branch from recomputing their scans.
+    timeline = tl.game_score_timeline(tl.scoring_plays_wide(events, game)).checkpoint()
+    intervals = pos.on_court_intervals(events).checkpoint()
+    return pos.lineup_stints(intervals, events, timeline, game)
