@@ -1,9 +1,10 @@
 """Scoring rules as column expressions.
 
-Two rule sets exist. ``compat`` reproduces the original analysis job: points are
-twice the made shots, plus 3 per made shot typed ``three-pointer`` and 1 per made
-shot typed ``free-throw`` (labels the producer never sends, so in practice the
-bonus terms stay 0), and free throws count as field goals. ``standard`` is
+Two rule sets exist. ``compat`` keeps the formula the player statistics table
+has always been filled with: points are twice the made shots, plus 3 per made
+shot typed ``three-pointer`` and 1 per made shot typed ``free-throw`` (labels
+the producer never sends, so in practice the bonus terms stay 0), and free
+throws count as field goals. ``standard`` is
 ordinary basketball scoring: 3 per made ``3pt``, 1 per made ``freethrow``, 2 per
 any other made shot, with free throws kept out of field goals.
 """
@@ -19,7 +20,7 @@ RULES = (COMPAT, STANDARD)
 # Shot type labels as the producer sends them.
 THREE = "3pt"
 FREE_THROW = "freethrow"
-# Labels the original job's points formula tests for.
+# Labels the compat points formula tests for.
 COMPAT_THREE = "three-pointer"
 COMPAT_FREE_THROW = "free-throw"
 

@@ -286,8 +286,8 @@ def simple_details(events: DataFrame) -> DataFrame:
 def jump_ball_details(events: DataFrame, team: DataFrame, rule: str = "compat") -> DataFrame:
     """Jump balls with team ids for winner and loser.
 
-    Under ``compat`` a list of losers yields its first element, as the original
-    consumer stored it, so a home-team win names the home team as loser too.
+    Under ``compat`` a list of losers yields its first element, as the store
+    has always recorded it, so a home-team win names the home team as loser too.
     Under ``standard`` the first listed team other than the winner is the loser.
     """
     loser = "_losing_first" if rule == "compat" else "_losing_other"

@@ -16,7 +16,7 @@ from courtside.sources.tables import read_event_store, read_table, write_table
 
 
 def box_score(spark: SparkSession, store: str) -> DataFrame:
-    """Box score per player and game under the compat rules (the original job's)."""
+    """Box score per player and game under the compat rules."""
     return bs.box_score(read_event_store(spark, store), COMPAT)
 
 

@@ -1,4 +1,4 @@
-"""Shared helpers for comparing Spark results with reference rows."""
+"""Shared helpers for comparing Spark results with expected rows."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.names import normalize_name
 from courtside.plans import feed_reports, ingest as plan, player_reports, quality_reports
-from tests import reference_ingest as ref
+from tests import ingest_rules as ref
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import ingest as ops
 from courtside.plans import ingest as plan
-from tests import reference_ingest as ref
+from tests import ingest_rules as ref
 from tests.helpers import norm
 
 
@@ -30,14 +30,14 @@ def expected(odd):
     return wire, games, players, teams
 
 
-def test_reject_reasons_match_reference(spark, odd, expected):
+def test_reject_reasons_match_record_reading(spark, odd, expected):
     wire, games, players, _ = expected
     want = {(r["kafka_partition"], r["kafka_offset"]): ref.reason(r["value"], games, players) for r in wire}
     got = {(r.kafka_partition, r.kafka_offset): r.reason for r in plan.ingest_rejects(spark, odd).collect()}
     assert got == {k: v for k, v in want.items() if v is not None}
 
 
-def test_accepted_events_match_reference(spark, odd, expected):
+def test_accepted_events_match_record_reading(spark, odd, expected):
     wire, games, players, teams = expected
     want = set()
     for r in wire:
@@ -66,7 +66,7 @@ def test_shot_details_round_half_up(spark, odd, expected):
     assert got == want
 
 
-def test_column_type_problems_match_reference(spark, odd, expected):
+def test_column_type_problems_match_record_reading(spark, odd, expected):
     wire, _, _, _ = expected
     want = set()
     for r in wire:

@@ -8,7 +8,7 @@ import pytest
 
 from courtside.plans import ingest as plan
 from courtside.plans import player_reports
-from tests import reference_ingest as ref
+from tests import ingest_rules as ref
 from tests.helpers import norm
 
 FIELDS = ["timestamp", "gameId", "eventType", "team", "playerId", "playerName", "shotType", "madeShot", "points",
@@ -42,7 +42,7 @@ def _typed(name, v):
     return v if isinstance(v, str) else None
 
 
-def test_decode_matches_reference(spark, odd, records):
+def test_decode_matches_record_reading(spark, odd, records):
     got = {(r.kafka_partition, r.kafka_offset): r for r in plan.decode_wire_messages(spark, odd).collect()}
     assert len(got) == len(records)
     for rec in records:
@@ -54,7 +54,7 @@ def test_decode_matches_reference(spark, odd, records):
             assert norm(row[name]) == want, (rec["kafka_offset"], name, row[name], want)
 
 
-def test_detail_views_match_reference(spark, odd, records):
+def test_detail_views_match_record_reading(spark, odd, records):
     games = set(pq.read_table(f"{odd}/game.parquet").column("gameId").to_pylist())
     players = set(pq.read_table(f"{odd}/player.parquet").column("playerId").to_pylist())
     teams = {r["teamName"]: r["teamId"] for r in pq.read_table(f"{odd}/team.parquet").to_pylist()}
