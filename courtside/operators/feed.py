@@ -47,15 +47,23 @@ def late_events(accepted: DataFrame, threshold_ms: int = 60000) -> DataFrame:
 
 
 def replayed_messages(records: DataFrame) -> DataFrame:
-    """Payloads the topic carries more than once, with copies, time span and partitions."""
-    return (
+    """Payloads the topic carries more than once, with copies, time span and partitions.
+
+    Aggregating first by (payload, partition) and then by payload counts the
+    partitions without the row expansion a distinct aggregate would add.
+    """
+    per_partition = (
         records.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy("value", "kafka_partition")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("kafka_time").alias("t0"), F.max("kafka_time").alias("t1"))
+    )
+    return (
+        per_partition.groupBy("value")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("kafka_time").alias("first_time"),
-            F.max("kafka_time").alias("last_time"),
-            F.countDistinct("kafka_partition").alias("partitions"),
+            F.sum("n").cast("bigint").alias("copies"),
+            F.min("t0").alias("first_time"),
+            F.max("t1").alias("last_time"),
+            F.count(F.lit(1)).alias("partitions"),
         )
         .where(F.col("copies") >= 2)
     )
