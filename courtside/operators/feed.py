@@ -84,12 +84,13 @@ def deduplicate_replays(accepted_with_value: DataFrame) -> DataFrame:
     return accepted_with_value.join(keep, ["kafka_partition", "kafka_offset"], "left_semi")
 
 
-def daily_distinct_payloads(records: DataFrame, rsd: float = 0.004) -> DataFrame:
+def daily_distinct_payloads(records: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Records per UTC day and a HyperLogLog++ estimate of distinct payloads.
 
-    Each task builds a fixed-size sketch per day; sketches merge in the
-    shuffle, so memory does not grow with the number of payloads. At ``rsd``
-    0.004 the standard error is 0.4 %.
+    Each task builds a fixed-size sketch per day (2^16 registers at ``rsd``
+    0.005, a standard error of about 0.41 %, so a 2 % bound is about five
+    standard errors); sketches merge in the shuffle, so memory does not grow
+    with the number of payloads.
     """
     day = F.to_date(F.col("kafka_time"))
     out = records.groupBy(day.alias("day")).agg(

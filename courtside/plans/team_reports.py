@@ -109,3 +109,18 @@ def lineup_stints(spark: SparkSession, store: str) -> DataFrame:
     timeline = tl.game_score_timeline(tl.scoring_plays_wide(events, game)).checkpoint()
     intervals = pos.on_court_intervals(events).checkpoint()
     return pos.lineup_stints(intervals, events, timeline, game)
+
+
+def game_sessions(spark: SparkSession, store: str, gap_ms: int = 600_000) -> DataFrame:
+    """Activity sessions of each game's stored events, split at event-time gaps
+    over ``gap_ms``: the batch counterpart of the live sessions view."""
+    from pyspark.sql import functions as F
+
+    from courtside.streaming.live import sessionize
+
+    events = read_table(spark, store, "game_event").where(F.col("gameId").isNotNull() & F.col("timestamp").isNotNull())
+    minute = F.floor(F.col("timestamp") / 60000)
+    per_minute = events.groupBy("gameId", minute.alias("_m")).agg(
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), F.count(F.lit(1)).alias("events")
+    )
+    return sessionize(per_minute.drop("_m"), gap_ms).select("gameId", "session_start", "session_end", "events")
