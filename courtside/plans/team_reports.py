@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import models as md
 from courtside.operators import possessions as pos
+from courtside.operators import ratings as rt
 from courtside.operators import team_stats as ts
 from courtside.operators import timeline as tl
 from courtside.sources.tables import read_event_store, read_table
@@ -51,6 +52,14 @@ def scoring_runs(spark: SparkSession, store: str) -> DataFrame:
     return tl.scoring_runs(tl.scoring_plays(read_event_store(spark, store), read_table(spark, store, "game")))
 
 
+def team_elo_ratings(spark: SparkSession, store: str) -> DataFrame:
+    """Every team's Elo rating and games rated after replaying the decided games."""
+    events = read_event_store(spark, store)
+    game = read_table(spark, store, "game")
+    games = rt.decided_games(ts.game_final_scores(events, game), game)
+    return rt.elo_ratings(games, read_table(spark, store, "team"))
+
+
 def win_probability_model(spark: SparkSession, store: str) -> DataFrame:
     """Home win probability after every scoring play."""
     events = read_event_store(spark, store)
