@@ -2,11 +2,15 @@
 
 An Elo replay is sequential only along each team's own schedule: a game needs
 the ratings its two teams carry after their previous games, nothing else. So
-instead of walking the whole league in one task, every pass rates all games
+instead of walking the whole league in one task, every wave rates all games
 that are the next unrated game of *both* of their teams. Those games share no
-team, so they are independent and are rated together as one distributed join;
-the pass count is the longest chain of games linked by a shared team, not the
-number of games, and every pass touches only each team's next game.
+team, so they are independent and are rated together; the wave count is the
+longest chain of games linked by a shared team, not the number of games.
+
+The state is one row per team carrying its rating and its next few scheduled
+games. A wave is a single shuffle of that state by game id (at most two rows
+per game); the schedule itself is read only when the state's look-ahead is
+refilled, once every few waves.
 
 The result equals the game-by-game replay in (start time, game id) order.
 """
@@ -60,7 +64,7 @@ def team_schedule(games: DataFrame, teams: DataFrame) -> DataFrame:
 
     both = side("homeTeamId", True).unionByName(side("awayTeamId", False))
     order = Window.partitionBy("teamId").orderBy(F.col("startTime").asc_nulls_last(), F.col("gameId"))
-    numbered = both.withColumn("seq", F.row_number().over(order)).drop("startTime")
+    numbered = both.withColumn("seq", F.row_number().over(order).cast("bigint")).drop("startTime")
     counts = numbered.groupBy("teamId").agg(F.count(F.lit(1)).alias("n"))
     ids = teams.select("teamId").where(F.col("teamId").isNotNull()).unionByName(counts.select("teamId")).distinct()
     terminal = ids.join(counts, "teamId", "left").select(
@@ -68,22 +72,35 @@ def team_schedule(games: DataFrame, teams: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("gameId"),
         F.lit(None).cast("boolean").alias("is_home"),
         F.lit(None).cast("double").alias("home_result"),
-        (F.coalesce(F.col("n"), F.lit(0)) + 1).cast("int").alias("seq"),
+        (F.coalesce(F.col("n"), F.lit(0)) + 1).cast("bigint").alias("seq"),
     )
     return numbered.unionByName(terminal)
 
 
-def _rate_next_games(schedule: DataFrame, state: DataFrame, broadcast_state: bool) -> DataFrame:
-    """One wave: every game that is the next game of both of its teams is rated.
+def _refill(schedule: DataFrame, state: DataFrame, ahead: int, broadcast_state: bool) -> DataFrame:
+    """Attach to each team its schedule entries numbered games+1 .. games+ahead.
 
-    The state (one row per team) is broadcast when its size check passed and meets the
-    schedule on (team, next game number), giving exactly one row per team; a
-    window over the game then pairs the two teams of each game (at most two rows
-    per game, so no partition grows with the data)."""
+    The state (one row per team) is broadcast when its size check passed, so
+    the schedule stays where it is and only the matching entries move."""
     s, t = schedule.alias("s"), (F.broadcast(state) if broadcast_state else state).alias("t")
-    cur = s.join(t, (F.col("s.teamId") == F.col("t.teamId")) & (F.col("s.seq") == F.col("t.games") + 1)).select(
-        F.col("s.teamId").alias("teamId"), "gameId", "is_home", "home_result", "rating", "games"
+    window = (F.col("s.teamId") == F.col("t.teamId")) & F.col("s.seq").between(F.col("t.games") + 1, F.col("t.games") + ahead)
+    entries = s.join(t, window).select(
+        F.col("s.teamId").alias("teamId"), F.struct("seq", "gameId", "is_home", "home_result").alias("entry")
     )
+    upcoming = entries.groupBy("teamId").agg(F.array_sort(F.collect_list("entry")).alias("upcoming"))
+    return state.join(upcoming, "teamId", "left").select(
+        "teamId", "rating", "games", F.coalesce("upcoming", F.array().cast("array<struct<seq:bigint,gameId:bigint,is_home:boolean,home_result:double>>")).alias("upcoming")
+    )
+
+
+def _rate_next_games(state: DataFrame) -> DataFrame:
+    """One wave: every game that is the next game of both of its teams is rated.
+
+    Each team's next entry is the upcoming one numbered games+1; a window over
+    its game id pairs the two teams of each game. A team whose look-ahead is
+    used up, or which has finished, waits, and so does its opponent."""
+    nxt = F.filter("upcoming", lambda e: e["seq"] == F.col("games") + 1)[0]
+    cur = state.select("*", nxt["gameId"].alias("gameId"), nxt["is_home"].alias("is_home"), nxt["home_result"].alias("home_result"))
     pair = Window.partitionBy("gameId", F.when(F.col("gameId").isNull(), F.col("teamId")))
     n = F.count(F.lit(1)).over(pair)
     other = F.sum("rating").over(pair) - F.col("rating")
@@ -97,7 +114,7 @@ def _rate_next_games(schedule: DataFrame, state: DataFrame, broadcast_state: boo
         "teamId",
         F.when(ready, F.col("rating") + delta).otherwise(F.col("rating")).alias("rating"),
         (F.col("games") + F.when(ready, 1).otherwise(0)).cast("bigint").alias("games"),
-        F.col("gameId").isNotNull().alias("pending"),
+        "upcoming",
     )
 
 
@@ -105,27 +122,28 @@ def elo_ratings(games: DataFrame, teams: DataFrame, waves_per_checkpoint: int =
     """(teamId, rating, games) for every team id of ``teams`` after replaying ``games``.
 
     ``games`` comes from :func:`decided_games`. The schedule is written once to
-    the checkpoint folder. Waves are chained lazily and the state is
-    checkpointed every ``waves_per_checkpoint`` waves, so one job computes that
-    many waves, a lost executor recomputes at most that many, and the plan never
-    grows past them. A wave after the last game changes nothing, so the loop
-    stops at the first checkpoint where no team has a game left.
+    the checkpoint folder. Each round refills every team's look-ahead with its
+    next ``waves_per_checkpoint`` games (a team moves at most one game per
+    wave), chains that many waves lazily and checkpoints the state, so one job
+    computes the round, a lost executor recomputes at most one round, and the
+    plan never grows past it. The replay ends at the first round after which
+    every team sits on its terminal entry.
     """
     spark = games.sparkSession
     checkpoint_dir(spark)
     schedule = team_schedule(games, teams).checkpoint()
     state = schedule.where(F.col("seq") == 1).select(
-        "teamId",
-        F.lit(INITIAL_RATING).alias("rating"),
-        F.lit(0).cast("bigint").alias("games"),
-        F.col("gameId").isNotNull().alias("pending"),
+        "teamId", F.lit(INITIAL_RATING).alias("rating"), F.lit(0).cast("bigint").alias("games")
     ).checkpoint()
-    # The state keeps one row per team id in every wave, so its size is checked once.
+    # The state keeps one row per team id throughout, so its size is checked once.
     broadcast_state = row_count(state) <= BROADCAST_MAX_ROWS
     while True:
+        state = _refill(schedule, state, waves_per_checkpoint, broadcast_state)
         for _ in range(waves_per_checkpoint):
-            state = _rate_next_games(schedule, state.drop("pending"), broadcast_state)
-        state = state.checkpoint()
+            state = _rate_next_games(state)
+        done = F.filter("upcoming", lambda e: (e["seq"] == F.col("games") + 1) & e["gameId"].isNull())
+        state = state.select("teamId", "rating", "games", (F.size(done) == 0).alias("pending")).checkpoint()
         if state.where("pending").limit(1).count() == 0:
             break
+        state = state.drop("pending")
     return state.join(teams.select("teamId"), "teamId").select("teamId", "rating", "games")
