@@ -147,3 +147,37 @@ def elo_ratings(games: DataFrame, teams: DataFrame, waves_per_checkpoint: int =
             break
         state = state.drop("pending")
     return state.join(teams.select("teamId"), "teamId").select("teamId", "rating", "games")
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views: the
+# same replay written game by game, with the ratings of all teams carried as one
+# list through a recursive query.
+def _elo_sql() -> str:
+    from courtside.operators.team_stats import GAME_FINAL_SCORES_SQL
+
+    return f"""
+WITH RECURSIVE f AS ({GAME_FINAL_SCORES_SQL}),
+d AS (
+  SELECT row_number() OVER (ORDER BY g.startTime NULLS LAST, f.gameId) AS rn, f.homeTeamId AS h, f.awayTeamId AS a,
+    CASE WHEN home_points > away_points THEN 1.0 WHEN home_points < away_points THEN 0.0 ELSE 0.5 END::DOUBLE AS sh
+  FROM f LEFT JOIN game g ON g.gameId = f.gameId
+  WHERE f.homeTeamId IS NOT NULL AND f.awayTeamId IS NOT NULL AND f.homeTeamId <> f.awayTeamId
+),
+ids AS (SELECT teamId FROM team WHERE teamId IS NOT NULL UNION SELECT h FROM d UNION SELECT a FROM d),
+r AS (
+  SELECT 0::BIGINT AS rn, (SELECT list({{'team': teamId, 'rating': {INITIAL_RATING}::DOUBLE, 'games': 0::BIGINT}}) FROM ids) AS s
+  UNION ALL
+  SELECT d.rn, list_transform(r.s, lambda x: CASE
+      WHEN x.team = d.h THEN {{'team': x.team, 'rating': x.rating + k.delta, 'games': x.games + 1}}
+      WHEN x.team = d.a THEN {{'team': x.team, 'rating': x.rating - k.delta, 'games': x.games + 1}}
+      ELSE x END)
+  FROM r JOIN d ON d.rn = r.rn + 1,
+  LATERAL (SELECT {K_FACTOR} * (d.sh - 1.0 / (1.0 + pow(10.0,
+      (list_filter(r.s, lambda x: x.team = d.a)[1].rating - list_filter(r.s, lambda x: x.team = d.h)[1].rating) / {SCALE})))) AS k(delta)
+),
+last AS (SELECT unnest(s) AS u FROM r WHERE rn = (SELECT max(rn) FROM r))
+SELECT u.team AS teamId, u.rating AS rating, u.games AS games FROM last JOIN team t ON t.teamId = u.team
+"""
+
+
+TEAM_ELO_RATINGS_SQL = _elo_sql()
