@@ -29,6 +29,9 @@ INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
 
+# Team rows handled by one task of a wave.
+TEAMS_PER_TASK = 50_000
+
 
 def decided_games(final_scores: DataFrame, game: DataFrame) -> DataFrame:
     """Games with a final score and two distinct known teams, with the home
@@ -93,24 +96,31 @@ def _refill(schedule: DataFrame, state: DataFrame, ahead: int, broadcast_state:
     )
 
 
-def _rate_next_games(state: DataFrame) -> DataFrame:
+def _rate_next_games(state: DataFrame, partitions: int) -> DataFrame:
     """One wave: every game that is the next game of both of its teams is rated.
 
     Each team's next entry is the upcoming one numbered games+1; a window over
     its game id pairs the two teams of each game. A team whose look-ahead is
     used up, or which has finished, waits, and so does its opponent."""
     nxt = F.filter("upcoming", lambda e: e["seq"] == F.col("games") + 1)[0]
-    cur = state.select("*", nxt["gameId"].alias("gameId"), nxt["is_home"].alias("is_home"), nxt["home_result"].alias("home_result"))
-    pair = Window.partitionBy("gameId", F.when(F.col("gameId").isNull(), F.col("teamId")))
-    n = F.count(F.lit(1)).over(pair)
-    other = F.sum("rating").over(pair) - F.col("rating")
-    rh = F.when(F.col("is_home"), F.col("rating")).otherwise(other)
-    ra = F.when(F.col("is_home"), other).otherwise(F.col("rating"))
+    cur = state.withColumn("_next", nxt).select(
+        "teamId", "rating", "games", "upcoming", F.col("_next.gameId").alias("gameId"),
+        F.col("_next.is_home").alias("is_home"), F.col("_next.home_result").alias("home_result"),
+    )
+    own = F.when(F.col("gameId").isNull(), F.col("teamId"))
+    # The wave's one shuffle, sized by the team count rather than the session default.
+    cur = cur.repartition(partitions, F.col("gameId"), own)
+    pair = Window.partitionBy(F.col("gameId"), own)
+    paired = cur.select(
+        "*", F.count(F.lit(1)).over(pair).alias("_n"), (F.sum("rating").over(pair) - F.col("rating")).alias("_other")
+    )
+    rh = F.when(F.col("is_home"), F.col("rating")).otherwise(F.col("_other"))
+    ra = F.when(F.col("is_home"), F.col("_other")).otherwise(F.col("rating"))
     expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (ra - rh) / F.lit(SCALE)))
     home_delta = F.lit(K_FACTOR) * (F.col("home_result") - expected)
-    ready = F.col("gameId").isNotNull() & (n == 2)
+    ready = F.col("gameId").isNotNull() & (F.col("_n") == 2)
     delta = F.when(F.col("is_home"), home_delta).otherwise(-home_delta)
-    return cur.select(
+    return paired.select(
         "teamId",
         F.when(ready, F.col("rating") + delta).otherwise(F.col("rating")).alias("rating"),
         (F.col("games") + F.when(ready, 1).otherwise(0)).cast("bigint").alias("games"),
@@ -136,11 +146,13 @@ def elo_ratings(games: DataFrame, teams: DataFrame, waves_per_checkpoint: int =
         "teamId", F.lit(INITIAL_RATING).alias("rating"), F.lit(0).cast("bigint").alias("games")
     ).checkpoint()
     # The state keeps one row per team id throughout, so its size is checked once.
-    broadcast_state = row_count(state) <= BROADCAST_MAX_ROWS
+    teams_n = row_count(state)
+    broadcast_state = teams_n <= BROADCAST_MAX_ROWS
+    partitions = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-teams_n // TEAMS_PER_TASK)))
     while True:
         state = _refill(schedule, state, waves_per_checkpoint, broadcast_state)
         for _ in range(waves_per_checkpoint):
-            state = _rate_next_games(state)
+            state = _rate_next_games(state, partitions)
         done = F.filter("upcoming", lambda e: (e["seq"] == F.col("games") + 1) & e["gameId"].isNull())
         state = state.select("teamId", "rating", "games", (F.size(done) == 0).alias("pending")).checkpoint()
         if state.where("pending").limit(1).count() == 0:
