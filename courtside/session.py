@@ -37,8 +37,10 @@ def build_session(app_name: str = "courtside", master: str | None = None, conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the cluster names none (local runs and tests), a fresh folder is made
-    under the system temporary directory and registered with the session.
+    When none is named and Spark runs in local mode (local runs and tests), a
+    fresh folder is made under the system temporary directory and registered
+    with the session. On a cluster a machine-local folder would not survive a
+    lost executor, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -47,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="courtside-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
