@@ -72,3 +72,23 @@ def test_tables_with_odd_rows(spark):
     teams = [r[0] for r in con.execute(f"SELECT teamId FROM '{folder}/team.parquet'").fetchall()]
     games = [(g, t, h, a, *scores[g]) for g, t, h, a in game if g in scores]
     check(rows, replay(games, teams))
+
+
+def test_random_league(spark):
+    import random
+    from datetime import datetime as dt, timedelta
+
+    # Made-up league: 8 teams, 60 games on 20 days (several games share a start
+    # time), scores drawn so that ties occur, and a few unknown start times.
+    rnd = random.Random(11)
+    teams = list(range(1, 9))
+    games = []
+    for gid in range(100, 160):
+        h, a = rnd.sample(teams, 2)
+        start = None if rnd.random() < 0.05 else dt(2026, 1, 1) + timedelta(days=rnd.randrange(20))
+        games.append((gid, start, h, a, rnd.randrange(3), rnd.randrange(3)))
+    game = spark.createDataFrame([(g, t, None, h, a) for g, t, h, a, _, _ in games], GAME)
+    scores = spark.createDataFrame([(g, h, a, hp, ap) for g, _, h, a, hp, ap in games], SCORES)
+    team = spark.createDataFrame([(t,) for t in teams], "teamId bigint")
+    rows = rt.elo_ratings(rt.decided_games(scores, game), team, waves_per_checkpoint=3).collect()
+    check(rows, replay(games, teams))
