@@ -112,10 +112,12 @@ def _rate_next_games(state: DataFrame, partitions: int) -> DataFrame:
     cur = cur.repartition(partitions, F.col("gameId"), own)
     pair = Window.partitionBy(F.col("gameId"), own)
     paired = cur.select(
-        "*", F.count(F.lit(1)).over(pair).alias("_n"), (F.sum("rating").over(pair) - F.col("rating")).alias("_other")
+        "*",
+        F.count(F.lit(1)).over(pair).alias("_n"),
+        F.max(F.when(F.col("is_home"), F.col("rating"))).over(pair).alias("_rh"),
+        F.max(F.when(~F.col("is_home"), F.col("rating"))).over(pair).alias("_ra"),
     )
-    rh = F.when(F.col("is_home"), F.col("rating")).otherwise(F.col("_other"))
-    ra = F.when(F.col("is_home"), F.col("_other")).otherwise(F.col("rating"))
+    rh, ra = F.col("_rh"), F.col("_ra")
     expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (ra - rh) / F.lit(SCALE)))
     home_delta = F.lit(K_FACTOR) * (F.col("home_result") - expected)
     ready = F.col("gameId").isNotNull() & (F.col("_n") == 2)
