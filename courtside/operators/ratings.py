@@ -29,6 +29,9 @@ INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
 
+# A team's look-ahead: its next scheduled games in replay order.
+ENTRIES_TYPE = "array<struct<seq:bigint,gameId:bigint,is_home:boolean,home_result:double>>"
+
 # Team rows handled by one task of a wave.
 TEAMS_PER_TASK = 50_000
 
@@ -91,8 +94,9 @@ def _refill(schedule: DataFrame, state: DataFrame, ahead: int, broadcast_state:
         F.col("s.teamId").alias("teamId"), F.struct("seq", "gameId", "is_home", "home_result").alias("entry")
     )
     upcoming = entries.groupBy("teamId").agg(F.array_sort(F.collect_list("entry")).alias("upcoming"))
+    none = F.array().cast(ENTRIES_TYPE)
     return state.join(upcoming, "teamId", "left").select(
-        "teamId", "rating", "games", F.coalesce("upcoming", F.array().cast("array<struct<seq:bigint,gameId:bigint,is_home:boolean,home_result:double>>")).alias("upcoming")
+        "teamId", "rating", "games", F.coalesce("upcoming", none).alias("upcoming")
     )
 
 
