@@ -21,7 +21,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     place is settled drop out, so later rounds touch only text that repeats.
     """
     key = _first_ranks(text)
-    sa = np.argsort(key, kind="stable")
+    sa = np.argsort(key)
     group = np.empty(len(text), dtype=np.int64)
     new = np.flatnonzero(np.diff(key[sa], prepend=key[sa[:1]] + np.uint64(1)) != 0)
     sizes = np.diff(np.append(new, len(text)))
@@ -56,15 +56,18 @@ def common_prefixes(text: np.ndarray, sa: np.ndarray, limit: int, stride: int =
     before = np.full(n, -1, dtype=np.int64)
     before[sa[1:]] = sa[:-1]
     shared = np.zeros(n, dtype=np.int64)
+    eights = _first_ranks(text)
     for phase in range(stride):
         at = np.arange(phase, n, stride)
         if phase:
             shared[at] = np.maximum(shared[at - 1] - 1, 0)
         at = at[before[at] >= 0]
-        while len(at):
-            a, b = at + shared[at], before[at] + shared[at]
-            inside = (np.maximum(a, b) < n) & (shared[at] < limit)
-            at, a, b = at[inside], a[inside], b[inside]
-            at = at[text[a] == text[b]]
-            shared[at] += 1
+        for step, words in ((8, eights), (1, text)):
+            left = at
+            while len(left):
+                a, b = left + shared[left], before[left] + shared[left]
+                inside = (np.maximum(a, b) + step <= n) & (shared[left] + step <= limit)
+                left, a, b = left[inside], a[inside], b[inside]
+                left = left[words[a] == words[b]]
+                shared[left] += step
     return shared[sa]

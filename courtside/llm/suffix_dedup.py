@@ -32,7 +32,7 @@ from courtside.sources.tables import table_path
 LENGTH = 100
 ANCHOR = 32
 SPLIT = 4096  # stretches of one anchor in a shard
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20  # a block takes about 150 times its size in working memory
 _VALUES = byte_values()
 STRETCH = "anchor long, stretch long, doc_id long, first int, last int, shard int"
 
@@ -136,9 +136,10 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     sa, group, doc, place = sa[order], group[order], doc[order], place[order]
     again = np.append(False, group[1:] == group[:-1])[: len(group)]
     split = ~again & (rows["shard"].to_numpy()[owner[sa]] > 0)
-    out = pd.DataFrame({"doc_id": doc, "start": place.astype("i4"), "stop": (place + LENGTH).astype("i4"), "bytes": None})
-    out.loc[split, "bytes"] = pd.Series([text[s : s + LENGTH].tobytes() for s in sa[split]], index=out.index[split], dtype=object)
-    return out[again | split]
+    keep = np.flatnonzero(again | split)
+    start = place[keep].astype("i4")
+    strings = [text[s : s + LENGTH].tobytes() if more else None for s, more in zip(sa[keep], split[keep], strict=True)]
+    return pd.DataFrame({"doc_id": doc[keep], "start": start, "stop": start + np.int32(LENGTH), "bytes": strings})
 
 
 def _shard_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
