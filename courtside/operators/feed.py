@@ -92,12 +92,12 @@ def daily_distinct_payloads(records: DataFrame, rsd: float = 0.005) -> DataFrame
     standard errors); sketches merge in the shuffle, so memory does not grow
     with the number of payloads.
     """
-    day = F.to_date(F.col("kafka_time"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("kafka_time") / 86400).cast("int"))
     out = records.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("value", rsd).cast("double").alias("distinct_payloads"),
     )
-    return out.withColumn("replay_ratio", (F.col("records") / F.col("distinct_payloads")).cast("double"))
+    return out.withColumn("replay_ratio", F.try_divide("records", "distinct_payloads").cast("double"))
 
 
 def ingest_latency_percentiles(accepted: DataFrame, accuracy: int = 10000) -> DataFrame:

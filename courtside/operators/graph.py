@@ -54,6 +54,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 if change < tol:
                     break
             previous, previous_total = x, total
+    else:
+        raise RuntimeError(f"ranks did not settle to {tol} in {max_iter} steps")
     total = x.agg(F.sum("x")).first()[0] or 1.0
     weights = out_w.select(F.col("src").alias("id"), F.col("out").alias("completed_out"))
     return x.join(weights, "id", "left").select(

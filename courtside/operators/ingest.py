@@ -20,7 +20,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DecimalType, IntegerType, StructField, StructType, VariantType
 
 from courtside.functions.json_fields import (
     NULL_TAG,
@@ -54,12 +54,12 @@ OWN_PLAYER_FIELDS = {
     "substitution": ("enteringPlayerId", "leavingPlayerId"),
 }
 WIRE_NAMES = tuple(name for name, _ in WIRE_FIELDS)
-CORRUPT = "_corrupt_record"
+CLOSED = "_end_of_record"
 # Every wire field as a VARIANT: the JSON parser keeps each value's JSON type,
-# absent keys come out as SQL NULL and JSON nulls as a variant null. A record
-# that is not JSON, or JSON that is not an object, sets the corrupt-record field.
+# absent keys come out as SQL NULL and JSON nulls as a variant null. The last field
+# is set only by the marker that parsing puts behind the record.
 RECORD_SCHEMA = StructType(
-    [StructField(name, VariantType(), True) for name in WIRE_NAMES] + [StructField(CORRUPT, StringType(), True)]
+    [StructField(name, VariantType(), True) for name in WIRE_NAMES] + [StructField(CLOSED, BooleanType(), True)]
 )
 
 
@@ -88,9 +88,13 @@ def parse_records(wire: DataFrame) -> DataFrame:
     keep what ingest needs to tell absent keys (tag NULL), JSON nulls (VOID)
     and wrong JSON types apart. Fields of non-objects are NULL.
     """
-    parsed_struct = F.from_json(utf8_text("value"), RECORD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    df = wire.withColumn("_s", parsed_struct)
-    df = df.withColumn("parsed", F.coalesce(F.col("_s").isNotNull() & F.col(f"_s.{CORRUPT}").isNull(), F.lit(False)))
+    # The parser stops after the first value. Inside an array that a marker closes, text behind
+    # the object breaks the array or changes its length.
+    wrapped = F.concat(F.lit("["), utf8_text("value"), F.lit(f', {{"{CLOSED}": true}}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    df = wire.withColumn("_a", F.from_json(wrapped, ArrayType(RECORD_SCHEMA), strict))
+    one = (F.size("_a") == 2) & F.get("_a", F.lit(0)).isNotNull() & F.get("_a", F.lit(1))[CLOSED]
+    df = df.withColumn("parsed", F.coalesce(one, F.lit(False))).withColumn("_s", F.get("_a", F.lit(0))).drop("_a")
     fields = [F.when(F.col("parsed"), F.col("_s").getField(n)).alias(f"_f_{n}") for n in WIRE_NAMES]
     df = df.select(*[c for c in df.columns if c != "_s"], *fields)
     tags = [type_tag(F.col(f"_f_{n}")).alias(tag_col(n)) for n in WIRE_NAMES]

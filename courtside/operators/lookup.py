@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-_ROW_COUNTS: dict[tuple[str, int], int] = {}
+_ROW_COUNTS: dict[tuple, int] = {}
 
 
 def row_count(dim: DataFrame) -> int:
-    """Rows of ``dim``, counted once per application and logical plan."""
-    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash())
+    """Rows of ``dim``, counted once for each plan and set of files: a table that grew is counted anew."""
+    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), *sorted(dim.inputFiles()))
     if key not in _ROW_COUNTS:
         _ROW_COUNTS[key] = dim.count()
     return _ROW_COUNTS[key]

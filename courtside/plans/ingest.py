@@ -1,8 +1,8 @@
 """Batch ingest of the raw topic into the event store.
 
 One run parses every record once and writes a single table, ``ingested``,
-partitioned by ``status`` (accepted / rejected) and ``eventType``. That one
-write is the commit: a parent row and its detail are the same row, so neither
+partitioned by ``stored_as``: one of the ten event types, or ``rejected``. The
+producer's own text never names a folder. That one write is the commit: a parent row and its detail are the same row, so neither
 can land without the other. The familiar store layout (``game_event``, one
 table per event type, ``ingest_rejects``) is then exported from the written
 table, reading only the columns and partitions each export needs.
@@ -24,6 +24,7 @@ from courtside.sources.tables import read_table, table_path, write_table
 from courtside.sources.wire import read_wire
 
 INGESTED = "ingested"
+PARTITION = "stored_as"
 STORED_COLUMNS = (
     "kafka_partition",
     "kafka_offset",
@@ -37,6 +38,7 @@ STORED_COLUMNS = (
     "value",
     "reason",
     "status",
+    PARTITION,
 )
 
 
@@ -75,6 +77,7 @@ def validate_records(records: DataFrame, dims: Dimensions, unique_positions: boo
         (F.col("value") if keep_value else F.when(F.col("reason").isNotNull(), F.col("value"))).alias("value"),
         "reason",
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(F.col("reason").isNull(), F.col("eventType")).otherwise(F.lit("rejected")).alias(PARTITION),
     )
 
 
@@ -128,7 +131,7 @@ def ingest_job(spark: SparkSession, records: DataFrame, dims: Dimensions, output
         except Exception as exc:  # first run: nothing ingested yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-    validated.select(*STORED_COLUMNS).write.mode(mode).partitionBy("status", "eventType").parquet(path)
+    validated.select(*STORED_COLUMNS).write.mode(mode).partitionBy(PARTITION).parquet(path)
     paths = export_tables(spark, output, dims.team)
     paths[INGESTED] = path
     return paths

@@ -25,21 +25,19 @@ def roster_mismatch_events(spark: SparkSession, store: str) -> DataFrame:
     return q.roster_mismatch_events(read_table(spark, store, "game_event"), read_table(spark, store, "player"))
 
 
-def load_roster_dimensions_job(spark: SparkSession, store: str, output: str, show: bool = True) -> DataFrame:
-    """Write team, player and game to ``output``, report their key and reference
-    problems, and publish the roster with team names (returned)."""
+def load_roster_dimensions_job(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write team, player and game to ``output``, list all their key and reference
+    problems in ``dimension_problems``, and publish the roster with team names (returned)."""
     team, player, game = (read_table(spark, store, n) for n in ("team", "player", "game"))
     for name, df in (("team", team), ("player", player), ("game", game)):
         write_table(df, output, name)
-    problems = q.dimension_problems(team, player, game)
-    if show:
-        problems.show(50, truncate=False)
+    write_table(q.dimension_problems(team, player, game), output, "dimension_problems")
     path = write_table(q.roster_with_team_names(player, team), output, "roster")
     return spark.read.parquet(path)
 
 
 def load_roster_dimensions(spark: SparkSession, store: str) -> DataFrame:
-    return load_roster_dimensions_job(spark, store, scratch_path(spark, "dimensions"), show=False)
+    return load_roster_dimensions_job(spark, store, scratch_path(spark, "dimensions"))
 
 
 def reconcile_player_teams(spark: SparkSession, store: str) -> DataFrame:

@@ -64,12 +64,16 @@ def problem(name, v):
     return None
 
 
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def load(value):
     """The decoded JSON object, or None when the record is malformed."""
     if value is None or len(value) == 0:
         return None
     try:
-        obj = json.loads(bytes(value).decode("utf-8"), parse_float=Decimal)
+        obj = json.loads(bytes(value).decode("utf-8"), parse_float=Decimal, parse_constant=_no_constant)
     except (UnicodeDecodeError, ValueError):
         return None
     return obj if isinstance(obj, dict) else None
