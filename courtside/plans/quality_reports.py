@@ -45,9 +45,16 @@ def reconcile_player_teams(spark: SparkSession, store: str) -> DataFrame:
 
 
 def reconcile_player_teams_job(spark: SparkSession, store: str, output: str) -> DataFrame:
-    """Write the updated player table (playerId, playerName, teamId) to ``output``."""
-    updated = reconcile_player_teams(spark, store).select("playerId", "playerName", "teamId")
-    return spark.read.parquet(write_table(updated, output, "player"))
+    """Write the updated player table (playerId, playerName, teamId) to ``output``, and the same
+    rows with ``changed`` as ``player_changes`` (returned)."""
+    changes = spark.read.parquet(write_table(reconcile_player_teams(spark, store), output, "player_changes"))
+    write_table(changes.select("playerId", "playerName", "teamId"), output, "player")
+    return changes
+
+
+def reconciled_player_teams(spark: SparkSession, store: str) -> DataFrame:
+    """Run the reconciliation into a fresh folder under the checkpoint location."""
+    return reconcile_player_teams_job(spark, store, scratch_path(spark, "rosters"))
 
 
 def assign_player_teams(spark: SparkSession, store: str) -> DataFrame:
@@ -60,3 +67,8 @@ def assign_player_teams_job(spark: SparkSession, store: str, output: str) -> Dat
     teams = q.assign_player_teams(player, read_table(spark, store, "team"))
     updated = player.drop("teamId").join(teams, "playerId", "left").select("playerId", "playerName", "teamId")
     return spark.read.parquet(write_table(updated, output, "player"))
+
+
+def assigned_player_teams(spark: SparkSession, store: str) -> DataFrame:
+    """Run the assignment into a fresh folder under the checkpoint location: playerId, teamId."""
+    return assign_player_teams_job(spark, store, scratch_path(spark, "rosters")).select("playerId", "teamId")
