@@ -1,11 +1,14 @@
 """Records that are not JSON, or carry any text as their type, are refused and never stop a run."""
 
 import datetime
+import os
 
 from courtside.operators.ingest import decode
 from courtside.operators.lookup import row_count
 from courtside.operators.feed import daily_distinct_payloads
-from courtside.plans.ingest import Dimensions, ingest_job
+from courtside.plans.ingest import Dimensions, export_tables, ingest_job, read_dimensions
+from courtside.plans.player_reports import box_score
+from courtside.sources.wire import read_wire
 from courtside.streaming.ingest import ingested_table, record_files_stream, start_ingest
 from courtside.schema import TABLE_SCHEMAS, WIRE_MESSAGE_SCHEMA
 
@@ -50,3 +53,14 @@ def test_a_table_that_grew_is_counted_anew(spark, tmp_path):
 def test_a_day_of_null_payloads_has_no_ratio(spark):
     row = daily_distinct_payloads(_wire(spark, [None, None])).first()
     assert (row.day, row.records, row.replay_ratio) == (datetime.date(2026, 10, 20), 2, None)
+
+
+def test_reports_run_on_a_streamed_store(spark, data_dir, tmp_path):
+    store = os.path.join(data_dir, "sf0.001")
+    wire, dims, state = read_wire(spark, store), read_dimensions(spark, store), str(tmp_path / "state")
+    ingest_job(spark, wire, dims, str(tmp_path / "batch"))
+    wire.write.parquet(str(tmp_path / "topic"))
+    start_ingest(record_files_stream(spark, str(tmp_path / "topic")), dims, str(tmp_path / "live"), state).awaitTermination()
+    export_tables(spark, str(tmp_path / "live"), dims.team)
+    live, batch = (box_score(spark, str(tmp_path / d)) for d in ("live", "batch"))
+    assert live.count() > 0 and sorted(map(str, live.collect())) == sorted(map(str, batch.collect()))
