@@ -1,25 +1,16 @@
-"""Elo team ratings replayed over decided games, one wave of games at a time.
+"""Elo team ratings, replayed over decided games in order of start time and game id.
 
-An Elo replay is sequential only along each team's own schedule: a game needs
-the ratings its two teams carry after their previous games, nothing else. So
-instead of walking the whole league in one task, every wave rates all games
-that are the next unrated game of *both* of their teams. Those games share no
-team, so they are independent and are rated together; the wave count is the
-longest chain of games linked by a shared team, not the number of games.
-
-The state is one row per team carrying its rating and its next few scheduled
-games. A wave is a single shuffle of that state by game id (at most two rows
-per game); the schedule itself is read only when the state's look-ahead is
-refilled, once every few waves.
-
-The result equals the game-by-game replay in (start time, game id) order.
+A game needs the ratings that its two teams have after all games before it. The games are
+replayed in blocks by ``operators.replay``, so no task holds more than one block, and
+a league of up to ``GAMES_PER_BLOCK`` games takes a single pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
 
-from courtside.operators.lookup import BROADCAST_MAX_ROWS, row_count
+from courtside.operators.replay import in_blocks, replay_blocks
 from courtside.session import checkpoint_dir
 
 # Elo parameters of the league rating: every team starts at 1500, a game moves
@@ -29,11 +20,8 @@ INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
 
-# A team's look-ahead: its next scheduled games in replay order.
-ENTRIES_TYPE = "array<struct<seq:bigint,gameId:bigint,is_home:boolean,home_result:double>>"
-
-# Team rows handled by one task of a wave.
-TEAMS_PER_TASK = 50_000
+# Games replayed by one task.
+GAMES_PER_BLOCK = 50_000
 
 
 def decided_games(final_scores: DataFrame, game: DataFrame) -> DataFrame:
@@ -60,111 +48,82 @@ def decided_games(final_scores: DataFrame, game: DataFrame) -> DataFrame:
     )
 
 
-def team_schedule(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each team's decided games numbered 1, 2, ... in replay order (start time,
-    unknown start times last, then game id), closed by one terminal row with a
-    NULL game: a team of ``teams`` without games has only its terminal row."""
+def _play(games: pd.DataFrame, states: pd.DataFrame) -> list[float]:
+    """Ratings of the teams of one block after its games."""
+    rating = dict(zip(states["_key"], states["state"]))
+    for home, away, result in zip(games["homeTeamId"], games["awayTeamId"], games["home_result"]):
+        expected = 1.0 / (1.0 + 10.0 ** ((rating[away] - rating[home]) / SCALE))
+        delta = K_FACTOR * (result - expected)
+        rating[home] += delta
+        rating[away] -= delta
+    return [rating[team] for team in states["_key"]]
 
-    def side(team: str, home: bool) -> DataFrame:
-        return games.select(F.col(team).alias("teamId"), "gameId", "startTime", F.lit(home).alias("is_home"), "home_result")
 
-    both = side("homeTeamId", True).unionByName(side("awayTeamId", False))
-    order = Window.partitionBy("teamId").orderBy(F.col("startTime").asc_nulls_last(), F.col("gameId"))
-    numbered = both.withColumn("seq", F.row_number().over(order).cast("bigint")).drop("startTime")
-    counts = numbered.groupBy("teamId").agg(F.count(F.lit(1)).alias("n"))
-    ids = teams.select("teamId").where(F.col("teamId").isNotNull()).unionByName(counts.select("teamId")).distinct()
-    terminal = ids.join(counts, "teamId", "left").select(
-        "teamId",
-        F.lit(None).cast("bigint").alias("gameId"),
-        F.lit(None).cast("boolean").alias("is_home"),
-        F.lit(None).cast("double").alias("home_result"),
-        (F.coalesce(F.col("n"), F.lit(0)) + 1).cast("bigint").alias("seq"),
-    )
-    return numbered.unionByName(terminal)
-
-
-def _refill(schedule: DataFrame, state: DataFrame, ahead: int, broadcast_state: bool) -> DataFrame:
-    """Attach to each team its schedule entries numbered games+1 .. games+ahead.
-
-    The state (one row per team) is broadcast when its size check passed, so
-    the schedule stays where it is and only the matching entries move."""
-    s, t = schedule.alias("s"), (F.broadcast(state) if broadcast_state else state).alias("t")
-    window = (F.col("s.teamId") == F.col("t.teamId")) & F.col("s.seq").between(F.col("t.games") + 1, F.col("t.games") + ahead)
-    entries = s.join(t, window).select(
-        F.col("s.teamId").alias("teamId"), F.struct("seq", "gameId", "is_home", "home_result").alias("entry")
-    )
-    upcoming = entries.groupBy("teamId").agg(F.array_sort(F.collect_list("entry")).alias("upcoming"))
-    none = F.array().cast(ENTRIES_TYPE)
-    return state.join(upcoming, "teamId", "left").select(
-        "teamId", "rating", "games", F.coalesce("upcoming", none).alias("upcoming")
-    )
-
-
-def _rate_next_games(state: DataFrame, partitions: int) -> DataFrame:
-    """One wave: every game that is the next game of both of its teams is rated.
+def elo_ratings(games: DataFrame, teams: DataFrame, initial: DataFrame | None = None, games_per_block: int = GAMES_PER_BLOCK) -> DataFrame:
+    """(teamId, rating, games) for every team id of ``teams`` after replaying ``games``.
 
-    Each team's next entry is the upcoming one numbered games+1; a window over
-    its game id pairs the two teams of each game. A team whose look-ahead is
-    used up, or which has finished, waits, and so does its opponent."""
-    nxt = F.filter("upcoming", lambda e: e["seq"] == F.col("games") + 1)[0]
-    cur = state.withColumn("_next", nxt).select(
-        "teamId", "rating", "games", "upcoming", F.col("_next.gameId").alias("gameId"),
-        F.col("_next.is_home").alias("is_home"), F.col("_next.home_result").alias("home_result"),
-    )
-    own = F.when(F.col("gameId").isNull(), F.col("teamId"))
-    # The wave's one shuffle, sized by the team count rather than the session default.
-    cur = cur.repartition(partitions, F.col("gameId"), own)
-    pair = Window.partitionBy(F.col("gameId"), own)
-    paired = cur.select(
-        "*",
-        F.count(F.lit(1)).over(pair).alias("_n"),
-        F.max(F.when(F.col("is_home"), F.col("rating"))).over(pair).alias("_rh"),
-        F.max(F.when(~F.col("is_home"), F.col("rating"))).over(pair).alias("_ra"),
+    ``games`` comes from :func:`decided_games`; unknown start times come last, equal ones
+    go by game id. ``initial`` (teamId, rating) gives ratings to start from; other teams
+    start at 1500.
+    """
+    checkpoint_dir(games.sparkSession)
+    day = F.coalesce(F.floor(F.unix_seconds("startTime") / 86_400), F.lit(2**40))
+    order = [F.col("startTime").asc_nulls_last(), F.col("gameId")]
+    games = in_blocks(games.withColumn("_group", F.lit(0).cast("bigint")), day, order, games_per_block)
+    games = games.select("_group", "_block", "_n", "homeTeamId", "awayTeamId", "home_result").checkpoint()
+    sides = games.select("_group", "_block", F.explode(F.array("homeTeamId", "awayTeamId")).alias("_key"))
+    counts = sides.groupBy("_group", "_block", "_key").agg(F.count(F.lit(1)).alias("games"))
+    if initial is None:
+        initial = teams.sparkSession.createDataFrame([], "teamId bigint, rating double")
+    known = initial.select(F.col("teamId").alias("_key"), F.col("rating").alias("_initial"))
+    starts = counts.join(known, "_key", "left").select(
+        "_group", "_block", "_key", F.coalesce("_initial", F.lit(INITIAL_RATING)).alias("state")
     )
-    rh, ra = F.col("_rh"), F.col("_ra")
-    expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (ra - rh) / F.lit(SCALE)))
-    home_delta = F.lit(K_FACTOR) * (F.col("home_result") - expected)
-    ready = F.col("gameId").isNotNull() & (F.col("_n") == 2)
-    delta = F.when(F.col("is_home"), home_delta).otherwise(-home_delta)
-    return paired.select(
+    ends = replay_blocks(games, starts, _play).groupBy("_key").agg(F.max_by("end", "_block").alias("_end"))
+    played = counts.groupBy("_key").agg(F.sum("games").alias("_games"))
+    teams = teams.where(F.col("teamId").isNotNull()).select("teamId", F.col("teamId").alias("_key"))
+    return teams.join(ends, "_key", "left").join(played, "_key", "left").join(known, "_key", "left").select(
         "teamId",
-        F.when(ready, F.col("rating") + delta).otherwise(F.col("rating")).alias("rating"),
-        (F.col("games") + F.when(ready, 1).otherwise(0)).cast("bigint").alias("games"),
-        "upcoming",
+        F.coalesce("_end", "_initial", F.lit(INITIAL_RATING)).alias("rating"),
+        F.coalesce("_games", F.lit(0)).cast("bigint").alias("games"),
     )
 
 
-def elo_ratings(games: DataFrame, teams: DataFrame, waves_per_checkpoint: int = 8) -> DataFrame:
-    """(teamId, rating, games) for every team id of ``teams`` after replaying ``games``.
+def season_games(past: DataFrame, current: DataFrame, game_season: DataFrame, teams: DataFrame) -> DataFrame:
+    """Decided games of all seasons between two different teams of ``teams``.
 
-    ``games`` comes from :func:`decided_games`. The schedule is written once to
-    the checkpoint folder. Each round refills every team's look-ahead with its
-    next ``waves_per_checkpoint`` games (a team moves at most one game per
-    wave), chains that many waves lazily and checkpoints the state, so one job
-    computes the round, a lost executor recomputes at most one round, and the
-    plan never grows past it. The replay ends at the first round after which
-    every team sits on its terminal entry.
+    ``past`` holds final results with their season, ``current`` comes from
+    :func:`decided_games` and takes its season from ``game_season``.
+    """
+    result = F.when(F.col("homePoints") > F.col("awayPoints"), 1.0).when(F.col("homePoints") < F.col("awayPoints"), 0.0).otherwise(0.5)
+    past = past.where("homePoints is not null and awayPoints is not null").withColumn("home_result", result)
+    seasons = game_season.groupBy("gameId").agg(F.min("season").alias("season"))
+    columns = ["season", "gameId", "startTime", "homeTeamId", "awayTeamId", "home_result"]
+    games = past.select(*columns).unionByName(current.join(seasons, "gameId").select(*columns))
+    games = games.where("season is not null and homeTeamId <> awayTeamId")
+    for side in ("homeTeamId", "awayTeamId"):
+        games = games.join(teams.select(F.col("teamId").alias(side)), side, "left_semi")
+    return games
+
+
+def elo_by_season(games: DataFrame, teams: DataFrame, reset: float = 0.25) -> DataFrame:
+    """(season, teamId, start_rating, rating, games) for every team in every season with games.
+
+    Between seasons every rating moves the share ``reset`` of its way back to 1500. The
+    seasons are replayed one after the other: one pass for each year of play.
     """
-    spark = games.sparkSession
-    checkpoint_dir(spark)
-    schedule = team_schedule(games, teams).checkpoint()
-    state = schedule.where(F.col("seq") == 1).select(
-        "teamId", F.lit(INITIAL_RATING).alias("rating"), F.lit(0).cast("bigint").alias("games")
-    ).checkpoint()
-    # The state keeps one row per team id throughout, so its size is checked once.
-    teams_n = row_count(state)
-    broadcast_state = teams_n <= BROADCAST_MAX_ROWS
-    partitions = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-teams_n // TEAMS_PER_TASK)))
-    while True:
-        state = _refill(schedule, state, waves_per_checkpoint, broadcast_state)
-        for _ in range(waves_per_checkpoint):
-            state = _rate_next_games(state, partitions)
-        done = F.filter("upcoming", lambda e: (e["seq"] == F.col("games") + 1) & e["gameId"].isNull())
-        state = state.select("teamId", "rating", "games", (F.size(done) == 0).alias("pending")).checkpoint()
-        if state.where("pending").limit(1).count() == 0:
-            break
-        state = state.drop("pending")
-    return state.join(teams.select("teamId"), "teamId").select("teamId", "rating", "games")
+    checkpoint_dir(games.sparkSession)
+    games = games.checkpoint()
+    teams = teams.where(F.col("teamId").isNotNull()).select("teamId").distinct()
+    rows = games.sparkSession.createDataFrame([], "season int, teamId bigint, start_rating double, rating double, games bigint")
+    start = teams.withColumn("rating", F.lit(INITIAL_RATING))
+    for (season,) in sorted(games.select("season").distinct().collect()):
+        rated = elo_ratings(games.where(F.col("season") == season), teams, start)
+        rated = rated.join(start.withColumnRenamed("rating", "start_rating"), "teamId")
+        rated = rated.select(F.lit(season).cast("int").alias("season"), "teamId", "start_rating", "rating", "games").checkpoint()
+        rows = rows.unionByName(rated)
+        start = rated.select("teamId", (INITIAL_RATING + (1 - reset) * (F.col("rating") - INITIAL_RATING)).alias("rating"))
+    return rows
 
 
 # Reference SQL (DuckDB dialect) over the stored tables registered as views: the

@@ -1,4 +1,4 @@
-"""Elo ratings by waves against a plain game-by-game replay."""
+"""Elo ratings in blocks against a plain game-by-game replay."""
 
 import os
 
@@ -58,7 +58,7 @@ def test_small_schedule(spark):
     game = spark.createDataFrame([(g, t, None, h, a) for g, t, h, a, _, _ in games], GAME)
     scores = spark.createDataFrame([(g, h, a, hp, ap) for g, _, h, a, hp, ap in games], SCORES)
     team = spark.createDataFrame([(t,) for t in teams], "teamId bigint")
-    rows = rt.elo_ratings(rt.decided_games(scores, game), team, waves_per_checkpoint=2).collect()
+    rows = rt.elo_ratings(rt.decided_games(scores, game), team, games_per_block=2).collect()
     check(rows, replay(games, teams))
 
 
@@ -90,5 +90,31 @@ def test_random_league(spark):
     game = spark.createDataFrame([(g, t, None, h, a) for g, t, h, a, _, _ in games], GAME)
     scores = spark.createDataFrame([(g, h, a, hp, ap) for g, _, h, a, hp, ap in games], SCORES)
     team = spark.createDataFrame([(t,) for t in teams], "teamId bigint")
-    rows = rt.elo_ratings(rt.decided_games(scores, game), team, waves_per_checkpoint=3).collect()
+    rows = rt.elo_ratings(rt.decided_games(scores, game), team, games_per_block=3).collect()
     check(rows, replay(games, teams))
+
+
+def test_seasons_fade_and_average_stays(spark):
+    from datetime import datetime as dt
+
+    # Made-up results of three seasons; team 3 sits out the second, team 9 is not in the team table.
+    past = [
+        (1, 2023, dt(2023, 1, 1), 1, 2, 10, 5), (2, 2023, None, 2, 3, 7, 7), (3, 2024, dt(2024, 1, 1), 2, 1, 3, 9),
+        (4, 2024, dt(2024, 1, 2), 1, 2, None, None), (5, 2024, dt(2024, 1, 3), 1, 9, 5, 1), (6, None, dt(2024, 1, 4), 1, 2, 5, 1),
+    ]
+    past = spark.createDataFrame(past, "gameId long, season int, startTime timestamp, homeTeamId long, awayTeamId long, homePoints long, awayPoints long")
+    current = spark.createDataFrame([(7, dt(2026, 1, 1), 3, 1, 1.0)], "gameId long, startTime timestamp, homeTeamId long, awayTeamId long, home_result double")
+    seasons = spark.createDataFrame([(7, 2026)], "gameId long, season int")
+    team = spark.createDataFrame([(1,), (2,), (3,)], "teamId long")
+    rows = rt.elo_by_season(rt.season_games(past, current, seasons, team), team).collect()
+    got = {(r.season, r.teamId): (r.start_rating, r.rating, r.games) for r in rows}
+    rating, want = {1: 1500.0, 2: 1500.0, 3: 1500.0}, {}
+    for season, games in [(2023, [(1, 2, 1), (2, 3, 0.5)]), (2024, [(2, 1, 0)]), (2026, [(3, 1, 1)])]:
+        start = dict(rating)
+        for h, a, won in games:
+            change = 20 * (won - 1 / (1 + 10 ** ((rating[a] - rating[h]) / 400)))
+            rating[h], rating[a] = rating[h] + change, rating[a] - change
+        for t in rating:
+            want[season, t] = (start[t], rating[t], sum(t in g[:2] for g in games))
+        rating = {t: 1500 + 0.75 * (r - 1500) for t, r in rating.items()}
+    assert got == {k: (pytest.approx(v[0]), pytest.approx(v[1]), v[2]) for k, v in want.items()}
