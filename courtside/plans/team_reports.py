@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.operators import impact as im
+from courtside.operators import lineups as ln
 from courtside.operators import models as md
 from courtside.operators import possessions as pos
 from courtside.operators import ratings as rt
 from courtside.operators import team_stats as ts
 from courtside.operators import timeline as tl
-from courtside.sources.tables import read_event_store, read_table
+from courtside.session import checkpoint_dir, scratch_path
+from courtside.sources.tables import read_event_store, read_table, write_table
 
 
 def team_box_score(spark: SparkSession, store: str) -> DataFrame:
@@ -60,6 +63,14 @@ def team_elo_ratings(spark: SparkSession, store: str) -> DataFrame:
     return rt.elo_ratings(games, read_table(spark, store, "team"))
 
 
+def team_elo_by_season(spark: SparkSession, store: str, reset: float = 0.25) -> DataFrame:
+    """Every team's Elo rating at the start and end of each season, past seasons included."""
+    game, team = read_table(spark, store, "game"), read_table(spark, store, "team")
+    current = rt.decided_games(ts.game_final_scores(read_event_store(spark, store), game), game)
+    past, seasons = read_table(spark, store, "past_game"), read_table(spark, store, "game_season")
+    return rt.elo_by_season(rt.season_games(past, current, seasons, team), team, reset)
+
+
 def win_probability_model(spark: SparkSession, store: str) -> DataFrame:
     """Home win probability after every scoring play."""
     events = read_event_store(spark, store)
@@ -92,7 +103,6 @@ def plus_minus(spark: SparkSession, store: str) -> DataFrame:
     folder instead of decoding the topic twice.
     """
     from courtside.plans.ingest import accepted_events
-    from courtside.session import checkpoint_dir
 
     checkpoint_dir(spark)
     columns = ["eventId", "gameId", "timestamp", "teamId", "playerId", "eventType", "shotType", "madeShot",
@@ -106,7 +116,6 @@ def plus_minus(spark: SparkSession, store: str) -> DataFrame:
 def lineup_stints(spark: SparkSession, store: str) -> DataFrame:
     """Each team's stints between substitutions with players on court and points for and against."""
     from courtside.plans.ingest import accepted_events
-    from courtside.session import checkpoint_dir
 
     checkpoint_dir(spark)
     columns = ["eventId", "gameId", "timestamp", "teamId", "playerId", "eventType", "shotType", "madeShot",
@@ -120,6 +129,34 @@ def lineup_stints(spark: SparkSession, store: str) -> DataFrame:
     return pos.lineup_stints(intervals, events, timeline, game)
 
 
+def _court_inputs(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted topic events, decoded once, and the starting fives of all games."""
+    from courtside.plans.ingest import accepted_events
+
+    checkpoint_dir(spark)
+    events = accepted_events(spark, store).select(*ln.EVENT_COLUMNS).checkpoint()
+    return events, ln.starting_fives(read_table(spark, store, "starting_lineup"), read_table(spark, store, "game"))
+
+
+def starter_stints_job(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write ``lineup_stints``, followed from the official starters, and ``games_without_fives``,
+    the games left out because a team has no five starters. Returns the stints."""
+    events, fives = _court_inputs(spark, store)
+    write_table(ln.games_without_fives(events, fives), output, "games_without_fives")
+    stints, plays = ln.court_timeline(events, fives)
+    return spark.read.parquet(write_table(ln.stint_points(stints, plays, fives), output, "lineup_stints"))
+
+
+def starter_stints(spark: SparkSession, store: str) -> DataFrame:
+    """Run :func:`starter_stints_job` into a fresh folder under the checkpoint location."""
+    return starter_stints_job(spark, store, scratch_path(spark, "stints"))
+
+
+def player_impact_ratings(spark: SparkSession, store: str, ridge: float = 1000.0) -> DataFrame:
+    """Each player's effect on scoring in attack and defence, adjusted for everyone on court."""
+    return im.player_impact(*ln.court_timeline(*_court_inputs(spark, store)), ridge)
+
+
 def game_sessions(spark: SparkSession, store: str, gap_ms: int = 600_000) -> DataFrame:
     """Activity sessions of each game's stored events, split at event-time gaps
     over ``gap_ms``: the batch counterpart of the live sessions view."""
