@@ -2,10 +2,15 @@
 
     python -m courtside ingest STORE OUTPUT [--append]
     python -m courtside statistics STORE OUTPUT [--rules compat|standard]
+    python -m courtside stream STORE OUTPUT (--records FOLDER | --servers HOSTS --topic NAME) [--once]
+    python -m courtside refresh STORE OUTPUT
+    python -m courtside recover STORE OUTPUT
     python -m courtside report NAME STORE OUTPUT
     python -m courtside list
 
-``report`` writes the named report of STORE as Parquet under OUTPUT/NAME.parquet.
+``stream`` starts or resumes the continuous ingest, checked against the teams, players and games
+of STORE. ``refresh`` brings the tables and player statistics of such an OUTPUT up to date;
+``recover`` takes in rejects whose only fault is spelling. ``report`` writes the named report of STORE as Parquet under OUTPUT/NAME.parquet.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ import sys
 from courtside.plans import feed_reports, ingest, player_reports, quality_reports, store_jobs, team_reports
 
 REPORT_MODULES = (player_reports, team_reports, quality_reports, feed_reports, store_jobs, ingest)
-SKIP = {"read_dimensions", "validate_records", "accepted_events", "export_tables", "ingest_job", "ingest_store"}
+SKIP = {"read_dimensions", "validate_records", "accepted_events", "export_tables", "ingest_job", "ingest_store", "recovered_events"}
 
 
 def reports() -> dict:
@@ -44,23 +49,46 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("store")
     p.add_argument("output")
     p.add_argument("--rules", default="compat", choices=["compat", "standard"])
+    p = sub.add_parser("stream")
+    p.add_argument("store")
+    p.add_argument("output")
+    p.add_argument("--records")
+    p.add_argument("--servers")
+    p.add_argument("--topic")
+    p.add_argument("--once", action="store_true")
+    for name in ("refresh", "recover"):
+        p = sub.add_parser(name)
+        p.add_argument("store")
+        p.add_argument("output")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("store")
     p.add_argument("output")
     sub.add_parser("list")
     args = parser.parse_args(argv)
+    if args.command == "stream" and not (args.records or (args.servers and args.topic)):
+        parser.error("stream needs --records, or --servers and --topic")
     if args.command == "list":
         print("\n".join(sorted(reports())))
         return 0
     from courtside.session import build_session
     from courtside.sources.tables import write_table
+    from courtside.sources.wire import kafka_stream
+    from courtside.streaming.ingest import record_files_stream, run_ingest
 
     spark = build_session("courtside")
     if args.command == "ingest":
         ingest.ingest_store(spark, args.store, args.output, mode="append" if args.append else "overwrite")
     elif args.command == "statistics":
         player_reports.player_statistics_job(spark, args.store, args.output, rules=args.rules)
+    elif args.command == "stream":
+        records = record_files_stream(spark, args.records) if args.records else kafka_stream(spark, args.servers, args.topic)
+        for query in run_ingest(records, ingest.read_dimensions(spark, args.store), args.output, available_now=args.once):
+            query.awaitTermination()
+    elif args.command == "refresh":
+        player_reports.streamed_statistics_job(spark, ingest.read_dimensions(spark, args.store), args.output)
+    elif args.command == "recover":
+        ingest.recover_rejects_job(spark, ingest.read_dimensions(spark, args.store), args.output)
     else:
         table = reports()[args.name](spark, args.store)
         write_table(table, args.output, args.name)

@@ -9,7 +9,7 @@ with built-in JVM expressions.
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
-from pyspark.sql.types import BooleanType, DataType, DecimalType, IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, DataType, DecimalType, IntegerType, LongType, StringType, VariantType
 
 # Variant type names of JSON values.
 INTEGER_TAG = "BIGINT"
@@ -29,6 +29,20 @@ def type_tag(field_variant: Column) -> Column:
     return F.schema_of_variant(field_variant)
 
 
+def repaired_field(field_variant: Column, data_type: DataType, name: str) -> Column:
+    """The field with the two faults mended that have only one meaning: spaces around an event
+    type or capital letters in it, and an integer sent as a string. Other values stay as they are."""
+    text = F.when(type_tag(field_variant) == STRING_TAG, F.try_variant_get(field_variant, "$", "string"))
+    if name == "eventType":
+        capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        mended = F.translate(F.trim(text), capitals, capitals.lower())
+    elif isinstance(data_type, (LongType, IntegerType)):
+        mended = F.when(text.rlike(r"\A-?[0-9]+\z"), text).try_cast("bigint")
+    else:
+        return field_variant
+    return F.coalesce(mended.cast(VariantType()), field_variant)
+
+
 def is_number_tag(tag: Column) -> Column:
     return (tag == INTEGER_TAG) | tag.startswith("DECIMAL") | (tag == "DOUBLE") | (tag == "FLOAT")
 

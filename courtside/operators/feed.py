@@ -69,19 +69,14 @@ def replayed_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def first_copies(records: DataFrame) -> DataFrame:
-    """Position of the first copy of every distinct payload: smallest kafka_time,
-    then partition, then offset. A min over a struct combines map-side."""
-    first = F.min(F.struct("kafka_time", "kafka_partition", "kafka_offset")).alias("f")
-    return records.groupBy("value").agg(first).select(
-        F.col("f.kafka_partition").alias("kafka_partition"), F.col("f.kafka_offset").alias("kafka_offset")
-    )
-
+def deduplicate_replays(accepted_with_value: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the accepted events with byte-identical replays removed.
 
-def deduplicate_replays(accepted_with_value: DataFrame) -> DataFrame:
-    """Accepted events with byte-identical replays removed, the first copy kept."""
-    keep = first_copies(accepted_with_value.select("value", "kafka_time", "kafka_partition", "kafka_offset"))
-    return accepted_with_value.join(keep, ["kafka_partition", "kafka_offset"], "left_semi")
+    The copy with the smallest kafka_time, then partition, then offset stays. Payloads are
+    compared by their SHA-256, so they are neither shuffled nor stored.
+    """
+    first = F.min(F.struct("kafka_time", "kafka_partition", "kafka_offset", F.struct(*columns).alias("kept"))).alias("first")
+    return accepted_with_value.groupBy(F.sha2("value", 256)).agg(first).select("first.kept.*")
 
 
 def daily_distinct_payloads(records: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -26,6 +26,7 @@ from courtside.functions.json_fields import (
     NULL_TAG,
     STRING_TAG,
     fits_type,
+    repaired_field,
     type_tag,
     typed_value,
     utf8_text,
@@ -81,12 +82,13 @@ def tag_col(name: str) -> str:
     return f"_t_{name}"
 
 
-def parse_records(wire: DataFrame) -> DataFrame:
+def parse_records(wire: DataFrame, repair: bool = False) -> DataFrame:
     """Add ``parsed``, a JSON type tag per wire field, and the typed field values.
 
     The parse is one ``from_json`` per record into VARIANT fields; the tags (``_t_<field>``)
     keep what ingest needs to tell absent keys (tag NULL), JSON nulls (VOID)
-    and wrong JSON types apart. Fields of non-objects are NULL.
+    and wrong JSON types apart. Fields of non-objects are NULL. With ``repair``, event types in
+    odd spelling and quoted integers are mended before they are judged.
     """
     # The parser stops after the first value. Inside an array that a marker closes, text behind
     # the object breaks the array or changes its length.
@@ -97,6 +99,8 @@ def parse_records(wire: DataFrame) -> DataFrame:
     df = df.withColumn("parsed", F.coalesce(one, F.lit(False))).withColumn("_s", F.get("_a", F.lit(0))).drop("_a")
     fields = [F.when(F.col("parsed"), F.col("_s").getField(n)).alias(f"_f_{n}") for n in WIRE_NAMES]
     df = df.select(*[c for c in df.columns if c != "_s"], *fields)
+    if repair:
+        df = df.withColumns({f"_f_{n}": repaired_field(F.col(f"_f_{n}"), WIRE_TYPES[n], n) for n in WIRE_NAMES})
     tags = [type_tag(F.col(f"_f_{n}")).alias(tag_col(n)) for n in WIRE_NAMES]
     df = df.select("*", *tags)
     values = [
@@ -165,14 +169,14 @@ def _own_player_slot(i: int) -> Column:
     return expr
 
 
-def validate(records: DataFrame, team: DataFrame, player: DataFrame, game: DataFrame) -> DataFrame:
+def validate(records: DataFrame, team: DataFrame, player: DataFrame, game: DataFrame, repair: bool = False) -> DataFrame:
     """Parse records and add ``reason`` (NULL when accepted), ``eventId`` and ``teamId``.
 
     Reference checks are left joins against distinct key sets of ``game`` and
     ``player`` (broadcast when small); a record has at most three player ids
     to check (the envelope's and up to two of its own type).
     """
-    df = parse_records(records)
+    df = parse_records(records, repair)
     missing = reduce(lambda a, b: a | b, [F.col(tag_col(k)).isNull() for k in REQUIRED_ENVELOPE])
     known_type = F.coalesce(F.col("eventType").isin(*EVENT_TYPES), F.lit(False))
     bad_value = F.size(own_type_problems()) > 0

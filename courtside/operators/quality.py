@@ -60,22 +60,28 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per child row whose non-null reference has no parent row.
 
-    Each reference is a left anti join against the parent's distinct keys;
-    dimension parents are broadcast when small, event parents are shuffle joins
-    on the event id.
+    A child table is read once for all its references to teams, players and games, and
+    one join checks those of all tables. A second join checks the event ids of all details.
     """
-    parts = []
-    for child, column, parent, key in FOREIGN_KEYS:
-        child_key = PRIMARY_KEYS[child]
-        keys = tables[parent].select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        if parent in ("team", "player", "game"):
-            keys = bounded_broadcast(keys)
-        refs = tables[child].where(F.col(column).isNotNull()).select(
-            F.col(child_key).cast("bigint").alias("child_key"), F.col(column).cast("bigint").alias("missing_value")
-        )
-        dangling = refs.join(keys, refs.missing_value == keys._k, "left_anti")
-        parts.append(dangling.select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "child_key", "missing_value"))
-    return reduce(DataFrame.unionByName, parts)
+    small, event_ids = [], []
+    for child in dict.fromkeys(c for c, *_ in FOREIGN_KEYS):
+        key = F.col(PRIMARY_KEYS[child]).cast("bigint").alias("child_key")
+        for parts, to_events in ((small, False), (event_ids, True)):
+            refs = [
+                F.struct(F.lit(parent).alias("parent"), F.lit(column).alias("child_column"), F.col(column).cast("bigint").alias("missing_value"))
+                for table, column, parent, _ in FOREIGN_KEYS
+                if table == child and (parent == "game_event") == to_events
+            ]
+            if refs:
+                parts.append(tables[child].select(F.lit(child).alias("child_table"), key, F.inline(F.array(*refs))).where("missing_value is not null"))
+    keys = reduce(DataFrame.unionByName, [
+        tables[t].select(F.lit(t).alias("parent"), F.col(PRIMARY_KEYS[t]).cast("bigint").alias("missing_value")) for t in ("team", "player", "game")
+    ])
+    events = tables["game_event"].select(F.col("eventId").cast("bigint").alias("missing_value"))
+    dangling = reduce(DataFrame.unionByName, small).join(bounded_broadcast(keys), ["parent", "missing_value"], "left_anti").unionByName(
+        reduce(DataFrame.unionByName, event_ids).join(events, "missing_value", "left_anti")
+    )
+    return dangling.select("child_table", "child_column", "child_key", "missing_value")
 
 
 def roster_mismatch_events(game_event: DataFrame, player: DataFrame) -> DataFrame:

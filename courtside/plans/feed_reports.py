@@ -31,12 +31,7 @@ def replayed_messages(spark: SparkSession, store: str) -> DataFrame:
 def deduplicate_replays(spark: SparkSession, store: str) -> DataFrame:
     """Accepted events, first copy of each byte-identical payload only."""
     validated = validate_records(read_wire(spark, store), read_dimensions(spark, store), keep_value=True)
-    accepted = _materialized(
-        validated.where(F.col("status") == "accepted"),
-        ["kafka_partition", "kafka_offset", "kafka_time", "value", "eventId", "timestamp", "gameId", "eventType", "teamId", "playerId"],
-    )
-    kept = fd.deduplicate_replays(accepted)
-    return ops.game_events(kept)
+    return fd.deduplicate_replays(validated.where(F.col("status") == "accepted"), ["eventId", "timestamp", "gameId", "eventType", "teamId", "playerId"])
 
 
 def daily_distinct_payloads_approx(spark: SparkSession, store: str) -> DataFrame:

@@ -53,17 +53,18 @@ def read_dimensions(spark: SparkSession, store: str) -> Dimensions:
     return Dimensions(*(read_table(spark, store, n) for n in ("team", "player", "game")))
 
 
-def validate_records(records: DataFrame, dims: Dimensions, unique_positions: bool = False, keep_value: bool = False) -> DataFrame:
+def validate_records(records: DataFrame, dims: Dimensions, unique_positions: bool = False, keep_value: bool = False, repair: bool = False) -> DataFrame:
     """Validated records in the stored layout (see ``STORED_COLUMNS``).
 
     A topic position is unique (Kafka never repeats one in a read), so by
     default no deduplication shuffle is spent; ``unique_positions`` collapses
     copies of a record read twice, for inputs stitched from overlapping exports.
-    The raw value is kept only for rejects unless ``keep_value``.
+    The raw value is kept only for rejects unless ``keep_value``. ``repair`` mends event types
+    in odd spelling and quoted integers first.
     """
     if unique_positions:
         records = ops.unique_records(records)
-    v = ops.validate(records, dims.team, dims.player, dims.game)
+    v = ops.validate(records, dims.team, dims.player, dims.game, repair)
     return v.select(
         "kafka_partition",
         "kafka_offset",
@@ -95,9 +96,14 @@ def _as_operator_frame(events: DataFrame) -> DataFrame:
     )
 
 
-def export_tables(spark: SparkSession, output: str, team: DataFrame) -> dict[str, str]:
-    """Write the store layout from the committed ``ingested`` table of ``output``."""
+def export_tables(spark: SparkSession, output: str, team: DataFrame, recovered: DataFrame | None = None) -> dict[str, str]:
+    """Write the store layout from the committed ``ingested`` table of ``output``.
+
+    Events of ``recovered`` take the place of the rejects with their ids.
+    """
     ingested = spark.read.parquet(table_path(output, INGESTED))
+    if recovered is not None:
+        ingested = ingested.join(recovered.select("eventId"), "eventId", "left_anti").unionByName(recovered)
     events = _as_operator_frame(ingested.where(F.col("status") == "accepted"))
     tables = {
         "game_event": ops.game_events(events),
@@ -137,6 +143,22 @@ def ingest_job(spark: SparkSession, records: DataFrame, dims: Dimensions, output
     return paths
 
 
+def recover_rejects_job(spark: SparkSession, dims: Dimensions, output: str) -> DataFrame:
+    """Take rejects of the event store ``output`` into it after all, if their only faults are
+    the spelling of the event type or quoted integers.
+
+    The recovered events are written as ``recovered``, and the store's tables anew with them;
+    the other rejects stay in ``ingest_rejects`` with their reason. ``ingested`` keeps every record as
+    it came, so a rerun gives the same tables. Run it after each ingest. Returns the recovered events.
+    """
+    rejects = spark.read.parquet(table_path(output, INGESTED)).where(F.col("status") == "rejected")
+    mended = validate_records(rejects.select(*ops.POSITION, "kafka_time", "value"), dims, repair=True)
+    mended = mended.where(F.col("status") == "accepted").select(*STORED_COLUMNS)
+    recovered = spark.read.parquet(write_table(mended, output, "recovered"))
+    export_tables(spark, output, dims.team, recovered)
+    return recovered
+
+
 def ingest_store(spark: SparkSession, store: str, output: str, mode: str = "overwrite") -> dict[str, str]:
     """Ingest the topic export and dimensions of ``store`` into ``output``."""
     return ingest_job(spark, read_wire(spark, store), read_dimensions(spark, store), output, mode)
@@ -158,6 +180,14 @@ def ingest_events_batch(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(paths["game_event"])
 
 
+def recovered_events(spark: SparkSession, store: str) -> DataFrame:
+    """Ingest into a fresh folder under the checkpoint location, recover rejects there and
+    return the recovered events."""
+    out, dims = scratch_path(spark, "recovery"), read_dimensions(spark, store)
+    validate_records(read_wire(spark, store), dims).select(*STORED_COLUMNS).write.partitionBy(PARTITION).parquet(table_path(out, INGESTED))
+    return ops.game_events(recover_rejects_job(spark, dims, out))
+
+
 def ingest_rejects(spark: SparkSession, store: str) -> DataFrame:
     v = validate_records(read_wire(spark, store), read_dimensions(spark, store))
     return v.where(F.col("status") == "rejected").select(*ops.POSITION, "value", "reason")

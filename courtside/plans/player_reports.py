@@ -11,8 +11,11 @@ from courtside.operators import models as md
 from courtside.operators import player_stats as ps
 from courtside.operators import shots as sh
 from courtside.operators.events import attach_own_details
+from courtside.plans.ingest import Dimensions, export_tables
+from courtside.schema import STORED_DETAIL_TABLES
 from courtside.session import scratch_path
-from courtside.sources.tables import read_event_store, read_table, write_table
+from courtside.sources.jdbc import read_jdbc, write_jdbc
+from courtside.sources.tables import EventStore, read_event_store, read_table, write_table
 
 
 def box_score(spark: SparkSession, store: str) -> DataFrame:
@@ -86,11 +89,15 @@ def assist_percentage(spark: SparkSession, store: str) -> DataFrame:
     return ps.assist_percentage(events, bs.box_score(events, STANDARD), read_table(spark, store, "player"))
 
 
-def player_statistics_declared(spark: SparkSession, store: str, as_of: str | None = None) -> DataFrame:
-    """The declared 24-column statistics rows; ``as_of`` defaults to the current time."""
-    events = read_event_store(spark, store)
+def declared_statistics(events: EventStore, player: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The declared 24-column statistics rows over given frames; ``as_of`` defaults to the current time."""
     stamp = F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()
-    return ps.player_statistics_declared(events, bs.box_score(events, STANDARD), read_table(spark, store, "player"), stamp)
+    return ps.player_statistics_declared(events, bs.box_score(events, STANDARD), player, stamp)
+
+
+def player_statistics_declared(spark: SparkSession, store: str, as_of: str | None = None) -> DataFrame:
+    """The declared statistics rows of a store."""
+    return declared_statistics(read_event_store(spark, store), read_table(spark, store, "player"), as_of)
 
 
 def player_statistics_declared_job(spark: SparkSession, store: str, output: str, as_of: str | None = None) -> DataFrame:
@@ -99,6 +106,26 @@ def player_statistics_declared_job(spark: SparkSession, store: str, output: str,
     return spark.read.parquet(path)
 
 
+def streamed_statistics_job(spark: SparkSession, dims: Dimensions, output: str, as_of: str | None = None) -> DataFrame:
+    """Bring the event tables of a continuously fed store up to date, overwrite its
+    ``player_statistics`` and print each game's top scorers."""
+    export_tables(spark, output, dims.team)
+    table = declared_statistics(read_event_store(spark, output), dims.player, as_of)
+    written = spark.read.parquet(write_table(table, output, "player_statistics"))
+    bs.leaders_preview(bs.best_player_per_game(written)).show(truncate=False)
+    return written
+
+
+def database_statistics_job(spark: SparkSession, url: str, as_of: str | None = None, **connection: str) -> None:
+    """Read the event tables of a database, overwrite its ``player_statistics`` and print each game's top scorers."""
+    tables = ("game_event", *STORED_DETAIL_TABLES)
+    events = EventStore(**{name: read_jdbc(spark, url, name, "eventId", **connection) for name in tables})
+    table = declared_statistics(events, read_jdbc(spark, url, "player", **connection), as_of)
+    write_jdbc(table, url, "player_statistics", **connection)
+    written = read_jdbc(spark, url, "player_statistics", **connection)
+    bs.leaders_preview(bs.best_player_per_game(written)).show(truncate=False)
+
+
 def player_statistics_declared_table(spark: SparkSession, store: str) -> DataFrame:
     return player_statistics_declared_job(spark, store, scratch_path(spark, "player-statistics-declared"))
 
