@@ -32,6 +32,19 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key from its first line to its last. If the last line is missing, the key ends with its
+# base64 text: long runs of it, and a shorter one up to the end of a line. Line breaks may be
+# written as escapes, and lines may be indented, quoted or commented. Possessive quantifiers keep
+# the matcher from recursing over long texts.
+_BASE64, _BETWEEN = "[A-Za-z0-9+/=]", r"""\x20\t\r\\"'`,;>#*|-"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:"
+    r"(?:(?!-----)[\s\S])*+-{5,}END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:[\n{_BETWEEN}]*+n?(?:Proc-Type|DEK-Info|Comment):[^\n]*+)*+"
+    rf"(?:(?:[\n{_BETWEEN}]++{_BASE64}{{16,}}+)++"
+    rf"(?:[{_BETWEEN}]*+\n?+[{_BETWEEN}]*+{_BASE64}{{1,15}}+(?:(?<==)|(?![^\r\n\\'\x22])))?+)?+)"
+)
+
 # Kinds in report order: assignments of a value to a telling name, cloud access key ids, long
 # hexadecimal strings, private key blocks, signed web tokens, and the token prefixes of two
 # widely used services.
@@ -44,7 +57,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_app", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
