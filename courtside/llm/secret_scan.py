@@ -131,29 +131,31 @@ def scan_new_blobs(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ..
         "blob", "path", F.array_except(keys, F.coalesce("seen", F.array().cast("array<string>"))).alias("scanned")
     )
     todo = todo.where(F.size("scanned") > 0)
-    texts = versions.select("path", F.coalesce("text", F.lit("")).alias("text"))
-    # Texts are only streamed past the small table of blobs, never sorted.
-    chosen = texts.join(todo.hint("shuffle_hash"), "path")
+    texts = versions.select("path", blob_id(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
+    # Texts are only streamed past the small table of blobs, never sorted. A path may have other
+    # versions, so the blob has to agree too.
+    chosen = texts.join(todo.hint("shuffle_hash"), ["path", "blob"])
     found = [
         F.when(F.array_contains("scanned", r.key), match_spans(F.col("text"), r, rank)).otherwise(F.array().cast(SPANS))
         for rank, r in enumerate(rules)
     ]
-    return chosen.select("blob", "scanned", F.sort_array(F.concat(*found)).alias("found"))
+    scans = chosen.select("blob", "scanned", F.sort_array(F.concat(*found)).alias("found"))
+    return scans.dropDuplicates(["blob"])  # repeated rows of one version
 
 
 def path_findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Every path of ``versions`` with the spans that the current ``rules`` found in its text."""
+    """Every version of every path with its ``blob`` and the ``spans`` that the current ``rules`` found in it."""
     current = F.array(*[F.lit(r.key) for r in rules])
     found = ledger.where(F.size("found") > 0).groupBy("blob").agg(F.flatten(F.collect_list("found")).alias("spans"))
     found = found.select(
         "blob", F.sort_array(F.array_distinct(F.filter("spans", lambda s: F.array_contains(current, s["key"])))).alias("spans")
     )
     paths = versions.select("path", blob_id(F.col("text")).alias("blob"))
-    return paths.join(found, "blob", "left").select("path", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    return paths.join(found, "blob", "left").select("path", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def scan_documents(documents: DataFrame, ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Findings of every document (``doc_id``, ``spans``) and the ledger rows that this run adds.
+    """Findings of every document (``doc_id``, ``blob``, ``spans``) and the ledger rows that this run adds.
 
     The new rows are written to the checkpoint folder; append them to the stored ledger to make
     the next run incremental. Only ``doc_id`` and ``text`` are read.
@@ -184,9 +186,10 @@ def redact(text: Column, spans: Column) -> Column:
 def redacted_documents(documents: DataFrame) -> DataFrame:
     """All documents with their columns, and every secret in ``text`` replaced by a mark."""
     findings, _ = scan_documents(documents)
-    findings = findings.where(F.size("spans") > 0).select(F.col("doc_id").alias("_found_id"), "spans")
-    whole = documents.select(F.struct("*").alias("doc"))
-    joined = whole.join(findings.hint("shuffle_hash"), F.col("doc.doc_id") == F.col("_found_id"), "left")
+    findings = findings.where(F.size("spans") > 0).select(F.col("doc_id").alias("_found_id"), "blob", "spans")
+    whole = documents.select(F.struct("*").alias("doc"), blob_id(F.col("text")).alias("_blob"))
+    same = (F.col("doc.doc_id") == F.col("_found_id")) & (F.col("_blob") == F.col("blob"))
+    joined = whole.join(findings.hint("shuffle_hash"), same, "left")
     clean = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(redact(F.col("doc.text"), F.col("spans")))
     return joined.select(*[(clean if c == "text" else F.col("doc").getField(c)).alias(c) for c in documents.columns])
 
