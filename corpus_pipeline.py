@@ -24,10 +24,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, store: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
-    """Keep the first document, by id, of every group of near duplicates."""
+    """Keep the first document, by id, of every group of near duplicates, and one row of it."""
     groups = near_duplicate_groups(docs)
     first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi")
+    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:

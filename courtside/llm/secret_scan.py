@@ -187,6 +187,7 @@ def redacted_documents(documents: DataFrame) -> DataFrame:
     """All documents with their columns, and every secret in ``text`` replaced by a mark."""
     findings, _ = scan_documents(documents)
     findings = findings.where(F.size("spans") > 0).select(F.col("doc_id").alias("_found_id"), "blob", "spans")
+    findings = findings.dropDuplicates(["_found_id", "blob"])  # repeated rows must not multiply
     whole = documents.select(F.struct("*").alias("doc"), blob_id(F.col("text")).alias("_blob"))
     same = (F.col("doc.doc_id") == F.col("_found_id")) & (F.col("_blob") == F.col("blob"))
     joined = whole.join(findings.hint("shuffle_hash"), same, "left")
