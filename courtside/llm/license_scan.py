@@ -38,24 +38,15 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
-def _term_weights(passages: DataFrame) -> tuple[DataFrame, float]:
-    """Each template term's inverse document frequency ``idf`` over all passages and its weight in
-    every template (``weights``, unit vectors); and the frequency weight of any other term."""
-    spark = passages.sparkSession
-    templates = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(TEMPLATES)], "k int, text string")
-    template_terms = templates.select("k", F.explode(terms(F.col("text"))).alias("term")).groupBy("k", "term").agg(F.count("*").alias("tf"))
-    seen = passages.select(F.explode(F.array_distinct("terms")).alias("term"))
-    seen = seen.join(F.broadcast(template_terms.select("term").distinct()), "term", "left_semi").groupBy("term").agg(F.count("*").alias("df"))
-    frequency = {row["term"]: row["df"] for row in seen.collect()}  # template terms only
-    n = passages.count()
-    rare = F.lit(float(n + 1))
-    idf = F.log(rare / (F.coalesce("df", F.lit(0)) + 1)) + 1
-    known = spark.createDataFrame(list(frequency.items()), "term string, df long")
-    weighted = template_terms.join(known, "term", "left").select("k", "term", idf.alias("idf"), (F.col("tf") * idf).alias("w"))
+def _template_weights(known: list[tuple[str, str]], idf: DataFrame, rare: Column) -> DataFrame:
+    """The weight of each template term in every template (``weights``, unit vectors)."""
+    rows = idf.sparkSession.createDataFrame([(k, text) for k, (_, text) in enumerate(known)], "k int, text string")
+    counts = rows.select("k", F.explode(terms(F.col("text"))).alias("term")).groupBy("k", "term").agg(F.count("*").alias("tf"))
+    weighted = counts.join(idf, "term", "left").select("k", "term", (F.col("tf") * F.coalesce("idf", rare)).alias("w"))
     norms = weighted.groupBy("k").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
-    unit = weighted.join(norms, "k").select("k", "term", "idf", (F.col("w") / F.col("norm")).alias("w"))
-    each = [F.coalesce(F.sum(F.when(F.col("k") == k, F.col("w"))), F.lit(0.0)) for k in range(len(TEMPLATES))]
-    return unit.groupBy("term", "idf").agg(F.array(*each).alias("weights")), float(n + 1)
+    unit = weighted.join(norms, "k").select("k", "term", (F.col("w") / F.col("norm")).alias("w"))
+    each = [F.coalesce(F.sum(F.when(F.col("k") == k, F.col("w"))), F.lit(0.0)) for k in range(len(known))]
+    return unit.groupBy("term").agg(F.array(*each).alias("weights"))
 
 
 def passage_licences(files: DataFrame, threshold: float = 0.75) -> DataFrame:
@@ -64,19 +55,25 @@ def passage_licences(files: DataFrame, threshold: float = 0.75) -> DataFrame:
     Files whose passages are all below ``threshold`` do not appear. Every line that speaks of
     licensing is a passage, wherever in the text it stands.
     """
-    lines = files.select("path", F.posexplode(F.split(F.coalesce("text", F.lit("")), r"\n")).alias("line", "passage"))
-    passages = lines.where(F.regexp_like("passage", F.lit(MENTIONS))).select("path", "line", terms(F.col("passage")).alias("terms"))
+    lines = files.select("path", F.explode(F.split(F.coalesce("text", F.lit("")), r"\n")).alias("passage"))
+    passages = lines.where(F.regexp_like("passage", F.lit(MENTIONS))).select(F.monotonically_increasing_id().alias("id"), "path", terms(F.col("passage")).alias("terms"))
     passages = saved(passages, "licence-passages")
-    weights, rare = _term_weights(passages)
-    counts = passages.select("path", "line", F.explode("terms").alias("term")).groupBy("path", "line", "term").agg(F.count("*").alias("tf"))
-    counts = counts.join(F.broadcast(weights), "term", "left")
-    w = F.col("tf") * F.coalesce("idf", F.log(F.lit(rare)) + 1)
-    dots = [F.coalesce(F.sum(w * F.col("weights")[k]), F.lit(0.0)) for k in range(len(TEMPLATES))]
-    scored = counts.groupBy("path", "line").agg(F.sqrt(F.sum(w * w)).alias("norm"), F.array(*dots).alias("dots"))
-    names = F.array(*[F.lit(name) for name, _ in TEMPLATES])
+    counts = passages.select("id", F.explode("terms").alias("term")).groupBy("id", "term").agg(F.count("*").alias("tf"))
+    counts = saved(counts, "licence-terms")
+    n = F.lit(float(passages.count() + 1))
+    idf = counts.groupBy("term").agg((F.log(n / (F.count("*") + 1)) + 1).alias("idf"))
+    known = list(TEMPLATES)
+    weights = _template_weights(known, idf, F.log(n) + 1)
+    # Every term counts by how common it is in all passages, whether a template has it or not.
+    weighted = counts.join(idf, "term").join(F.broadcast(weights), "term", "left")
+    w = F.col("tf") * F.col("idf")
+    dots = [F.coalesce(F.sum(w * F.col("weights")[k]), F.lit(0.0)) for k in range(len(known))]
+    scored = weighted.groupBy("id").agg(F.sqrt(F.sum(w * w)).alias("norm"), F.array(*dots).alias("dots"))
+    names = F.array(*[F.lit(name) for name, _ in known])
     best = F.array_max(F.zip_with("dots", names, lambda d, name: F.struct((d / F.col("norm")).alias("similarity"), name.alias("licence"))))
-    best = scored.select("path", best.alias("best")).where(F.col("best.similarity") >= threshold)
-    return best.groupBy("path").agg(F.max("best").alias("best")).select("path", "best.licence", "best.similarity")
+    best = scored.select("id", best.alias("best")).where(F.col("best.similarity") >= threshold)
+    named = passages.select("id", "path").join(best, "id").select("path", "best")
+    return named.groupBy("path").agg(F.max("best").alias("best")).select("path", "best.licence", "best.similarity")
 
 
 def directory(path: Column) -> Column:
