@@ -1,29 +1,35 @@
 """Batch ingest of the raw topic into the event store.
 
-One run parses every record once and writes a single table, ``ingested``,
+One run parses every record once and writes them to ``ingested``, in a folder of its own that is
 partitioned by ``stored_as``: one of the ten event types, or ``rejected``. The
-producer's own text never names a folder. That one write is the commit: a parent row and its detail are the same row, so neither
-can land without the other. The familiar store layout (``game_event``, one
-table per event type, ``ingest_rejects``) is then exported from the written
-table, reading only the columns and partitions each export needs.
-
-Reruns over the same records replace the output (``mode="overwrite"``) or,
-with ``mode="append"``, add only positions not yet ingested.
+producer's own text never names a folder. Then the run's offset ranges are added to the ledger
+``ingested_ranges``. That entry is the commit: only runs in the ledger are read. A parent row and its
+detail are the same row, so neither can land without the other. The familiar store layout
+(``game_event``, one table per event type, ``ingest_rejects``) is exported from the committed runs
+and published as one version (see ``sources.versions``).
+
+A run starts the store anew (``mode="overwrite"``) or, with ``mode="append"``, takes only records
+outside the ledger's ranges. Neither deletes files of earlier runs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtside.operators import ingest as ops
+from courtside.operators.offsets import merge_ranges, offset_ranges, outside_ranges
 from courtside.schema import WIRE_FIELDS
 from courtside.session import scratch_path
-from courtside.sources.tables import read_table, table_path, write_table
+from courtside.sources.tables import read_table, table_path
+from courtside.sources.versions import NewVersion, add_entry, current_version, read_if_written
 from courtside.sources.wire import read_wire
 
 INGESTED = "ingested"
+LEDGER = "ingested_ranges"
+RECOVERED = "recovered"
 PARTITION = "stored_as"
 STORED_COLUMNS = (
     "kafka_partition",
@@ -40,6 +46,14 @@ STORED_COLUMNS = (
     "status",
     PARTITION,
 )
+STORED_SCHEMA = ", ".join(
+    [
+        "kafka_partition int, kafka_offset long, kafka_time timestamp, eventId long",
+        *[f"{name} {kind.simpleString()}" for name, kind in WIRE_FIELDS],
+        "teamId long, losingTeamFirst string, losingTeamOther string, losingTeamIsArray boolean",
+        "value binary, reason string, status string, stored_as string",
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -96,16 +110,92 @@ def _as_operator_frame(events: DataFrame) -> DataFrame:
     )
 
 
-def export_tables(spark: SparkSession, output: str, team: DataFrame, recovered: DataFrame | None = None) -> dict[str, str]:
-    """Write the store layout from the committed ``ingested`` table of ``output``.
+def _ledger(spark: SparkSession, output: str) -> tuple[int, DataFrame | None]:
+    """The number of times the store was started anew, and the ledger's entries since then."""
+    ledger = read_if_written(spark, output, LEDGER)
+    if ledger is None:
+        return 0, None
+    start = ledger.agg(F.max("start")).first()[0] or 0
+    return start, ledger.where(F.col("start") == start)
+
 
-    Events of ``recovered`` take the place of the rejects with their ids.
+def write_run(spark: SparkSession, validated: DataFrame, output: str, late: bool = False) -> DataFrame:
+    """Write validated records to ``ingested`` as one run and return its entry for the ledger.
+
+    Rows are dealt by event type first, in parts of even size, so that tasks don't write a small
+    file for every type. The records of a ``late`` run were refused by an earlier one.
     """
-    ingested = spark.read.parquet(table_path(output, INGESTED))
+    run = f"r{uuid4().hex}"
+    path = run_path(output, run)
+    validated.select(*STORED_COLUMNS).hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(path)
+    return offset_ranges(spark.read.schema(STORED_SCHEMA).parquet(path)).select("*", F.lit(run).alias("run"), F.lit(late).alias("late"))
+
+
+def run_path(output: str, run: str) -> str:
+    return f"{table_path(output, INGESTED)}/run={run}"
+
+
+def commit_runs(spark: SparkSession, entries: list[DataFrame], output: str, mode: str = "append", batch: str | None = None) -> None:
+    """Make written runs part of the store, all at once. ``batch`` names a stream's batch that they complete."""
+    start = _ledger(spark, output)[0] + (mode == "overwrite")
+    # A row without a run stands for the commit itself, which may have no records.
+    entry = spark.createDataFrame([(start, batch)], "start long, batch string")
+    for ranges in entries:
+        entry = entry.unionByName(ranges.withColumns({"start": F.lit(start).cast("long"), "batch": F.lit(batch).cast("string")}), True)
+    columns = "start", "batch", "run", "late", "kafka_partition", "first_offset", "last_offset"
+    add_entry(entry.select(*columns), output, LEDGER)
+
+
+def is_committed(spark: SparkSession, output: str, batch: str) -> bool:
+    _, ledger = _ledger(spark, output)
+    return ledger is not None and not ledger.where(F.col("batch") == batch).isEmpty()
+
+
+def _read_runs(spark: SparkSession, output: str, runs: list[str]) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    reader = spark.read.schema(STORED_SCHEMA).option("basePath", table_path(output, INGESTED))
+    return reader.parquet(*[run_path(output, r) for r in runs]).select(*STORED_COLUMNS)
+
+
+def read_ingested(spark: SparkSession, output: str) -> DataFrame:
+    """Every record that ``output`` has taken in: the committed runs, or what a file stream has committed.
+
+    Records that were refused first and accepted by a late run are accepted.
+    """
+    _, ledger = _ledger(spark, output)
+    if ledger is None:
+        return spark.read.schema(STORED_SCHEMA).parquet(table_path(output, INGESTED))
+    runs = ledger.where("run is not null").select("run", "late").distinct().collect()
+    records, late = (_read_runs(spark, output, [r.run for r in runs if r.late == kind]) for kind in (False, True))
+    if not any(r.late for r in runs):
+        return records
+    refused = records.where(F.col(PARTITION) == "rejected").join(late.select("eventId"), "eventId", "left_anti")
+    return records.where(F.col(PARTITION) != "rejected").unionByName(late).unionByName(refused)
+
+
+def write_event_tables(spark: SparkSession, output: str, team: DataFrame, version: NewVersion, recovered: DataFrame | None = None) -> dict[str, str]:
+    """Write the store layout of everything that ``output`` has taken in to a new version.
+
+    Events of ``recovered`` take the place of the rejects with their ids. By default they are those of
+    the current version, so events stay in the store once they are recovered.
+    """
+    ingested = read_ingested(spark, output)
+    accepted, rejected = (ingested.where(F.col("status") == status) for status in ("accepted", "rejected"))
+    if recovered is None:
+        recovered = read_if_written(spark, current_version(spark, output), RECOVERED)
     if recovered is not None:
-        ingested = ingested.join(recovered.select("eventId"), "eventId", "left_anti").unionByName(recovered)
-    events = _as_operator_frame(ingested.where(F.col("status") == "accepted"))
-    tables = {
+        recovered = recovered.join(rejected.select("eventId"), "eventId", "left_semi").select(*STORED_COLUMNS)
+        recovered = spark.read.schema(STORED_SCHEMA).parquet(version.write({RECOVERED: recovered})[RECOVERED])
+        accepted = accepted.unionByName(recovered)
+        rejected = rejected.join(recovered.select("eventId"), "eventId", "left_anti")
+    events = _as_operator_frame(accepted)
+    return version.write(event_tables(events, team) | {"ingest_rejects": rejected.select(*ops.POSITION, "value", "reason")})
+
+
+def event_tables(events: DataFrame, team: DataFrame) -> dict[str, DataFrame]:
+    """The parent table and one detail table for each event type, from accepted events."""
+    return {
         "game_event": ops.game_events(events),
         "shot_event": ops.shot_details(events),
         "pass_event": ops.pass_details(events),
@@ -117,46 +207,47 @@ def export_tables(spark: SparkSession, output: str, team: DataFrame, recovered:
         "substitution_event": ops.substitution_details(events),
         "timeout_event": ops.timeout_details(events),
         "jump_ball_event": ops.jump_ball_details(events, team),
-        "ingest_rejects": ingested.where(F.col("status") == "rejected").select(*ops.POSITION, "value", "reason"),
     }
-    return {name: write_table(df, output, name) for name, df in tables.items()}
+
+
+def export_tables(spark: SparkSession, output: str, team: DataFrame, recovered: DataFrame | None = None) -> dict[str, str]:
+    """Publish the store layout of ``output`` as a new version and return where its tables are."""
+    version = NewVersion(spark, output)
+    write_event_tables(spark, output, team, version, recovered)
+    version.publish()
+    return version.tables
 
 
 def ingest_job(spark: SparkSession, records: DataFrame, dims: Dimensions, output: str, mode: str = "overwrite") -> dict[str, str]:
-    """Validate ``records`` and write the event store to ``output``.
+    """Validate ``records``, add them to the event store ``output`` and publish its tables.
 
-    ``mode="overwrite"`` replaces a previous run; ``mode="append"`` adds only
-    records whose position is not yet in ``ingested`` (a rerun adds nothing).
+    ``mode="overwrite"`` starts the store anew; ``mode="append"`` adds only records whose position is not in
+    the ledger. Known records are dropped before they are parsed, and the history is not read for that.
     """
-    validated = validate_records(records, dims)
-    path = table_path(output, INGESTED)
     if mode == "append":
-        try:
-            done = spark.read.parquet(path).select("eventId")
-            validated = validated.join(done, "eventId", "left_anti")
-        except Exception as exc:  # first run: nothing ingested yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    validated.select(*STORED_COLUMNS).write.mode(mode).partitionBy(PARTITION).parquet(path)
-    paths = export_tables(spark, output, dims.team)
-    paths[INGESTED] = path
-    return paths
+        records = new_records(spark, records, output)
+    commit_runs(spark, [write_run(spark, validate_records(records, dims), output)], output, mode)
+    return export_tables(spark, output, dims.team)
+
+
+def new_records(spark: SparkSession, records: DataFrame, output: str) -> DataFrame:
+    """The ``records`` that ``output`` has not taken in yet, by their position."""
+    _, ledger = _ledger(spark, output)
+    return records if ledger is None else outside_ranges(records, merge_ranges(ledger.where("run is not null")))
 
 
 def recover_rejects_job(spark: SparkSession, dims: Dimensions, output: str) -> DataFrame:
     """Take rejects of the event store ``output`` into it after all, if their only faults are
     the spelling of the event type or quoted integers.
 
-    The recovered events are written as ``recovered``, and the store's tables anew with them;
+    The recovered events and all tables with them are published as a new version;
     the other rejects stay in ``ingest_rejects`` with their reason. ``ingested`` keeps every record as
-    it came, so a rerun gives the same tables. Run it after each ingest. Returns the recovered events.
+    it came, so a rerun gives the same tables, and later versions keep the events. Returns the recovered events.
     """
-    rejects = spark.read.parquet(table_path(output, INGESTED)).where(F.col("status") == "rejected")
+    rejects = read_ingested(spark, output).where(F.col("status") == "rejected")
     mended = validate_records(rejects.select(*ops.POSITION, "kafka_time", "value"), dims, repair=True)
-    mended = mended.where(F.col("status") == "accepted").select(*STORED_COLUMNS)
-    recovered = spark.read.parquet(write_table(mended, output, "recovered"))
-    export_tables(spark, output, dims.team, recovered)
-    return recovered
+    paths = export_tables(spark, output, dims.team, mended.where(F.col("status") == "accepted").select(*STORED_COLUMNS))
+    return spark.read.parquet(paths[RECOVERED])
 
 
 def ingest_store(spark: SparkSession, store: str, output: str, mode: str = "overwrite") -> dict[str, str]:
@@ -184,7 +275,7 @@ def recovered_events(spark: SparkSession, store: str) -> DataFrame:
     """Ingest into a fresh folder under the checkpoint location, recover rejects there and
     return the recovered events."""
     out, dims = scratch_path(spark, "recovery"), read_dimensions(spark, store)
-    validate_records(read_wire(spark, store), dims).select(*STORED_COLUMNS).write.partitionBy(PARTITION).parquet(table_path(out, INGESTED))
+    commit_runs(spark, [write_run(spark, validate_records(read_wire(spark, store), dims), out)], out)
     return ops.game_events(recover_rejects_job(spark, dims, out))
 
 

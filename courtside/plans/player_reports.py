@@ -11,11 +11,12 @@ from courtside.operators import models as md
 from courtside.operators import player_stats as ps
 from courtside.operators import shots as sh
 from courtside.operators.events import attach_own_details
-from courtside.plans.ingest import Dimensions, export_tables
+from courtside.plans.ingest import Dimensions, write_event_tables
 from courtside.schema import STORED_DETAIL_TABLES
 from courtside.session import scratch_path
 from courtside.sources.jdbc import read_jdbc, write_jdbc
 from courtside.sources.tables import EventStore, read_event_store, read_table, write_table
+from courtside.sources.versions import NewVersion
 
 
 def box_score(spark: SparkSession, store: str) -> DataFrame:
@@ -107,11 +108,13 @@ def player_statistics_declared_job(spark: SparkSession, store: str, output: str,
 
 
 def streamed_statistics_job(spark: SparkSession, dims: Dimensions, output: str, as_of: str | None = None) -> DataFrame:
-    """Bring the event tables of a continuously fed store up to date, overwrite its
-    ``player_statistics`` and print each game's top scorers."""
-    export_tables(spark, output, dims.team)
-    table = declared_statistics(read_event_store(spark, output), dims.player, as_of)
-    written = spark.read.parquet(write_table(table, output, "player_statistics"))
+    """Publish the event tables of a continuously fed store and the ``player_statistics`` computed from
+    them as one version, and print each game's top scorers."""
+    version = NewVersion(spark, output)
+    write_event_tables(spark, output, dims.team, version)
+    table = declared_statistics(read_event_store(spark, version.path), dims.player, as_of)
+    written = spark.read.parquet(version.write({"player_statistics": table})["player_statistics"])
+    version.publish()
     bs.leaders_preview(bs.best_player_per_game(written)).show(truncate=False)
     return written
 

@@ -12,7 +12,8 @@ from courtside.operators import events as ev
 from courtside.operators import merge as mg
 from courtside.plans import ingest as plan
 from courtside.plans import store_jobs
-from courtside.sources.tables import read_event_store
+from courtside.sources.tables import read_event_store, read_table
+from courtside.sources.versions import current_version
 from tests.helpers import assert_same, duck_rows, rows_of
 
 
@@ -24,12 +25,12 @@ def odd(data_dir):
 def test_wire_box_score_equals_normalized_path(spark, odd, tmp_path):
     out = str(tmp_path / "store")
     stats = store_jobs.box_score_from_wire_job(spark, odd, out)
-    normalized = bs.box_score(read_event_store(spark, out), COMPAT)
+    normalized = bs.box_score(read_event_store(spark, current_version(spark, out)), COMPAT)
     assert_same(rows_of(stats), rows_of(normalized))
     # A rerun over the same records replaces, never duplicates.
     again = store_jobs.box_score_from_wire_job(spark, odd, out)
     assert again.count() == len(rows_of(normalized))
-    ingested = spark.read.parquet(f"{out}/game_event.parquet")
+    ingested = read_table(spark, current_version(spark, out), "game_event")
     assert ingested.count() == ingested.select("eventId").distinct().count()
 
 
@@ -37,8 +38,10 @@ def test_ingest_append_adds_nothing_twice(spark, odd, tmp_path):
     out = str(tmp_path / "store")
     first = plan.ingest_store(spark, odd, out, mode="append")
     n = spark.read.parquet(first["game_event"]).count()
-    plan.ingest_store(spark, odd, out, mode="append")
-    assert spark.read.parquet(first["game_event"]).count() == n
+    again = plan.ingest_store(spark, odd, out, mode="append")
+    assert n > 0 and spark.read.parquet(again["game_event"]).count() == n == spark.read.parquet(first["game_event"]).count()
+    new = plan.new_records(spark, plan.read_wire(spark, odd), out)
+    assert new.isEmpty() and not any("/ingested.parquet/" in f for f in new.inputFiles())
 
 
 def test_merge_equals_box_score_of_union(spark, odd):

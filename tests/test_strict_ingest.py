@@ -6,10 +6,11 @@ import os
 from courtside.operators.ingest import decode
 from courtside.operators.lookup import row_count
 from courtside.operators.feed import daily_distinct_payloads
-from courtside.plans.ingest import Dimensions, export_tables, ingest_job, read_dimensions
+from courtside.plans.ingest import Dimensions, export_tables, ingest_job, read_dimensions, read_ingested
 from courtside.plans.player_reports import box_score
 from courtside.sources.wire import read_wire
-from courtside.streaming.ingest import ingested_table, record_files_stream, start_ingest
+from courtside.sources.versions import current_version
+from courtside.streaming.ingest import record_files_stream, start_ingest
 from courtside.schema import TABLE_SCHEMAS, WIRE_MESSAGE_SCHEMA
 
 NOON = datetime.datetime(2026, 10, 20, 12)
@@ -41,7 +42,7 @@ def test_a_very_long_event_type_is_a_reject(spark, tmp_path):
     wire.write.parquet(str(tmp_path / "topic"))
     stream = start_ingest(record_files_stream(spark, str(tmp_path / "topic")), dims, str(tmp_path / "live"), str(tmp_path / "state"))
     stream.awaitTermination()
-    assert [r.reason for r in ingested_table(spark, str(tmp_path / "live")).collect()] == ["unknown_event_type"]
+    assert [r.reason for r in read_ingested(spark, str(tmp_path / "live")).collect()] == ["unknown_event_type"]
 
 
 def test_a_table_that_grew_is_counted_anew(spark, tmp_path):
@@ -62,5 +63,5 @@ def test_reports_run_on_a_streamed_store(spark, data_dir, tmp_path):
     wire.write.parquet(str(tmp_path / "topic"))
     start_ingest(record_files_stream(spark, str(tmp_path / "topic")), dims, str(tmp_path / "live"), state).awaitTermination()
     export_tables(spark, str(tmp_path / "live"), dims.team)
-    live, batch = (box_score(spark, str(tmp_path / d)) for d in ("live", "batch"))
+    live, batch = (box_score(spark, current_version(spark, str(tmp_path / d))) for d in ("live", "batch"))
     assert live.count() > 0 and sorted(map(str, live.collect())) == sorted(map(str, batch.collect()))
