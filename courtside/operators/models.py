@@ -22,10 +22,14 @@ DISTANCE_BAND_FT = 2
 CLOCK_BAND_S = 4
 
 
-def _levels() -> list[list[Column]]:
-    band = F.floor(F.col("shotDistance") / DISTANCE_BAND_FT).cast("int").alias("_band")
-    clock = F.floor(F.col("shotClock") / CLOCK_BAND_S).cast("int").alias("_clock")
-    return [[F.col("shotType").alias("_type")], [F.col("shotType").alias("_type"), band], [F.col("shotType").alias("_type"), band, clock]]
+def _levels() -> list[dict[str, Column]]:
+    """The features of each level of the table by name, coarsest level first."""
+    features = {
+        "_type": F.col("shotType"),
+        "_band": F.floor(F.col("shotDistance") / DISTANCE_BAND_FT).cast("int"),
+        "_clock": F.floor(F.col("shotClock") / CLOCK_BAND_S).cast("int"),
+    }
+    return [dict(list(features.items())[:n]) for n in (1, 2, 3)]
 
 
 def shot_make_model(shots: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -46,8 +50,8 @@ def shot_make_model(shots: DataFrame, smoothing: float = SMOOTHING) -> DataFrame
     base = 0.5 if base is None else float(base)
     scored = shots.withColumn("_p0", F.lit(base))
     parent = "_p0"
-    for i, keys in enumerate(_levels(), start=1):
-        names = [k._jc.toString().split(" AS ")[-1].strip("`") for k in keys]
+    for i, level in enumerate(_levels(), start=1):
+        names, keys = list(level), [value.alias(name) for name, value in level.items()]
         table = train.select(*keys, label.alias("_y")).groupBy(*names).agg(F.sum("_y").alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
         scored = scored.select("*", *keys).join(bounded_broadcast(table), names, "left").drop(*names)
         prior = F.col(parent)

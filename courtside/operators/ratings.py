@@ -63,12 +63,12 @@ def elo_ratings(games: DataFrame, teams: DataFrame, initial: DataFrame | None =
     """(teamId, rating, games) for every team id of ``teams`` after replaying ``games``.
 
     ``games`` comes from :func:`decided_games`; unknown start times come last, equal ones
-    go by game id. ``initial`` (teamId, rating) gives ratings to start from; other teams
+    go by game id, then by ``tie`` if there is such a column. ``initial`` (teamId, rating) gives ratings to start from; other teams
     start at 1500.
     """
     checkpoint_dir(games.sparkSession)
     day = F.coalesce(F.floor(F.unix_seconds("startTime") / 86_400), F.lit(2**40))
-    order = [F.col("startTime").asc_nulls_last(), F.col("gameId")]
+    order = [F.col("startTime").asc_nulls_last(), F.col("gameId"), *[F.col(c) for c in games.columns if c == "tie"]]
     games = in_blocks(games.withColumn("_group", F.lit(0).cast("bigint")), day, order, games_per_block)
     games = games.select("_group", "_block", "_n", "homeTeamId", "awayTeamId", "home_result").checkpoint()
     sides = games.select("_group", "_block", F.explode(F.array("homeTeamId", "awayTeamId")).alias("_key"))
@@ -93,13 +93,13 @@ def season_games(past: DataFrame, current: DataFrame, game_season: DataFrame, te
     """Decided games of all seasons between two different teams of ``teams``.
 
     ``past`` holds final results with their season, ``current`` comes from
-    :func:`decided_games` and takes its season from ``game_season``.
+    :func:`decided_games` and takes its season from ``game_season``. Of equal game ids that of ``past`` comes first.
     """
     result = F.when(F.col("homePoints") > F.col("awayPoints"), 1.0).when(F.col("homePoints") < F.col("awayPoints"), 0.0).otherwise(0.5)
     past = past.where("homePoints is not null and awayPoints is not null").withColumn("home_result", result)
     seasons = game_season.groupBy("gameId").agg(F.min("season").alias("season"))
     columns = ["season", "gameId", "startTime", "homeTeamId", "awayTeamId", "home_result"]
-    games = past.select(*columns).unionByName(current.join(seasons, "gameId").select(*columns))
+    games = past.select(*columns, F.lit(0).alias("tie")).unionByName(current.join(seasons, "gameId").select(*columns, F.lit(1).alias("tie")))
     games = games.where("season is not null and homeTeamId <> awayTeamId")
     for side in ("homeTeamId", "awayTeamId"):
         games = games.join(teams.select(F.col("teamId").alias(side)), side, "left_semi")

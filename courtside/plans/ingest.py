@@ -99,10 +99,10 @@ def validate_records(records: DataFrame, dims: Dimensions, unique_positions: boo
 def accepted_events(spark: SparkSession, store: str) -> DataFrame:
     """Accepted, typed events of the stored topic with their positions (not written)."""
     v = validate_records(read_wire(spark, store), read_dimensions(spark, store))
-    return _as_operator_frame(v.where(F.col("status") == "accepted"))
+    return operator_frame(v.where(F.col("status") == "accepted"))
 
 
-def _as_operator_frame(events: DataFrame) -> DataFrame:
+def operator_frame(events: DataFrame) -> DataFrame:
     return (
         events.withColumnRenamed("losingTeamFirst", "_losing_first")
         .withColumnRenamed("losingTeamOther", "_losing_other")
@@ -189,7 +189,7 @@ def write_event_tables(spark: SparkSession, output: str, team: DataFrame, versio
         recovered = spark.read.schema(STORED_SCHEMA).parquet(version.write({RECOVERED: recovered})[RECOVERED])
         accepted = accepted.unionByName(recovered)
         rejected = rejected.join(recovered.select("eventId"), "eventId", "left_anti")
-    events = _as_operator_frame(accepted)
+    events = operator_frame(accepted)
     return version.write(event_tables(events, team) | {"ingest_rejects": rejected.select(*ops.POSITION, "value", "reason")})
 
 

@@ -14,7 +14,7 @@ from courtside.operators.events import attach_own_details
 from courtside.plans.ingest import Dimensions, write_event_tables
 from courtside.schema import STORED_DETAIL_TABLES
 from courtside.session import scratch_path
-from courtside.sources.jdbc import read_jdbc, write_jdbc
+from courtside.sources.jdbc import read_events_jdbc, read_jdbc, write_jdbc
 from courtside.sources.tables import EventStore, read_event_store, read_table, write_table
 from courtside.sources.versions import NewVersion
 
@@ -122,7 +122,7 @@ def streamed_statistics_job(spark: SparkSession, dims: Dimensions, output: str,
 def database_statistics_job(spark: SparkSession, url: str, as_of: str | None = None, **connection: str) -> None:
     """Read the event tables of a database, overwrite its ``player_statistics`` and print each game's top scorers."""
     tables = ("game_event", *STORED_DETAIL_TABLES)
-    events = EventStore(**{name: read_jdbc(spark, url, name, "eventId", **connection) for name in tables})
+    events = EventStore(**{name: read_events_jdbc(spark, url, name, **connection) for name in tables})
     table = declared_statistics(events, read_jdbc(spark, url, "player", **connection), as_of)
     write_jdbc(table, url, "player_statistics", **connection)
     written = read_jdbc(spark, url, "player_statistics", **connection)

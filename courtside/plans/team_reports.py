@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.operators import forecast as fc
 from courtside.operators import impact as im
 from courtside.operators import lineups as ln
 from courtside.operators import models as md
@@ -87,7 +88,10 @@ def possession_sequences(spark: SparkSession, store: str) -> DataFrame:
 def _topic_intervals(spark: SparkSession, store: str) -> DataFrame:
     from courtside.plans.ingest import accepted_events
 
-    return pos.on_court_intervals(accepted_events(spark, store))
+    # Several branches of the plan read the events, so the topic is decoded once for all of them.
+    checkpoint_dir(spark)
+    columns = ["eventId", "gameId", "timestamp", "playerId", "eventType", "enteringPlayerId", "leavingPlayerId"]
+    return pos.on_court_intervals(accepted_events(spark, store).select(*columns).checkpoint())
 
 
 def minutes_played(spark: SparkSession, store: str) -> DataFrame:
@@ -152,6 +156,17 @@ def starter_stints(spark: SparkSession, store: str) -> DataFrame:
     return starter_stints_job(spark, store, scratch_path(spark, "stints"))
 
 
+def lineup_combinations(spark: SparkSession, store: str) -> DataFrame:
+    """Which groups of two to five teammates outscore their opponents while on court together."""
+    return ln.lineup_combinations(starter_stints(spark, store))
+
+
+def forecast_game_results(spark: SparkSession, store: str) -> DataFrame:
+    """Each game's chance of a home win, from the results of earlier days."""
+    past, game = read_table(spark, store, "past_game"), read_table(spark, store, "game")
+    return fc.forecast_home_wins(fc.scheduled_games(past, game, game_final_scores(spark, store)))
+
+
 def player_impact_ratings(spark: SparkSession, store: str, ridge: float = 1000.0) -> DataFrame:
     """Each player's effect on scoring in attack and defence, adjusted for everyone on court."""
     return im.player_impact(*ln.court_timeline(*_court_inputs(spark, store)), ridge)

@@ -211,6 +211,17 @@ BOX_SCORE_COLUMNS = ("playerId", "gameId") + COUNTERS + ("points",)
 
 PERCENTAGE = DecimalType(5, 2)
 
+# The statistics table as it is declared: a row id, the time it was computed for, counters and percentages.
+PLAYER_STATISTICS_SCHEMA = StructType(
+    [StructField("stat_id", LongType(), False)]
+    + [StructField(c, LongType(), True) for c in ("playerId", "gameId")]
+    + [StructField("timestamp", TimestampType(), True)]
+    + [StructField(c, IntegerType(), True) for c in COUNTERS]
+    + [StructField(f"{c}_percentage", PERCENTAGE, True) for c in ("field_goal", "three_point", "free_throw")]
+    + [StructField("points", IntegerType(), True)]
+    + [StructField(f"{c}_percentage", PERCENTAGE, True) for c in ("effective_field_goal", "true_shooting", "assist")]
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "team": TEAM_SCHEMA,
     "player": PLAYER_SCHEMA,
@@ -218,4 +229,5 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "game_event": GAME_EVENT_SCHEMA,
     "wire_messages": WIRE_MESSAGE_SCHEMA,
     **{t: detail_schema(t) for t in DETAIL_TABLES},
+    "player_statistics": PLAYER_STATISTICS_SCHEMA,
 }

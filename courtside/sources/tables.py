@@ -78,13 +78,19 @@ def event_store_from(game_event: DataFrame, details: dict[str, DataFrame]) -> Ev
     return EventStore(game_event=game_event.select(*GAME_EVENT_COLUMNS), **{n: details[n] for n in STORED_DETAIL_TABLES})
 
 
-def create_tables(spark: SparkSession, store: str, names=None) -> dict[str, str]:
-    """Create empty tables with their declared schemas in ``store`` (existing ones are kept)."""
-    from courtside.schema import TABLE_SCHEMAS
+def create_tables(spark: SparkSession, store: str, names=None, database: str | None = None) -> dict[str, str]:
+    """Create empty tables with their declared schemas in ``store`` (existing ones are kept).
 
+    With ``database`` they are also entered in the session's catalog under that database, which is
+    created if missing, so that SQL finds them by name.
+    """
     made = {}
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in names or TABLE_SCHEMAS:
         path = table_path(store, name)
         spark.createDataFrame([], TABLE_SCHEMAS[name]).write.mode("ignore").parquet(path)
+        if database and not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+            spark.catalog.createTable(f"`{database}`.`{name}`", path=path, source="parquet", schema=TABLE_SCHEMAS[name])
         made[name] = path
     return made

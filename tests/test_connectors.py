@@ -1,8 +1,13 @@
 """Connector options and file round trips."""
 
+import pytest
+
+from courtside.operators import offsets
+from courtside.operators.ingest import event_id
 from courtside.sources.jdbc import jdbc_options
 from courtside.sources.tables import read_table, write_table
 from courtside.sources.wire import kafka_options, kafka_sink_options
+from courtside.streaming.relay import sink_of
 
 
 def test_kafka_options():
@@ -24,3 +29,30 @@ def test_table_round_trip_and_overwrite(spark, tmp_path):
     assert sorted(tuple(r) for r in read_table(spark, store, "team").collect()) == [(1, "A"), (2, None)]
     write_table(df.where("teamId = 1"), store, "team")
     assert [tuple(r) for r in read_table(spark, store, "team").collect()] == [(1, "A")]
+
+
+def test_publishing_needs_a_place():
+    kind, options = sink_of("broker:9092", "clean-events")
+    assert kind == "kafka" and options == kafka_sink_options("broker:9092", "clean-events")
+    assert sink_of(folder="/some/folder") == ("parquet", {"path": "/some/folder"})
+    with pytest.raises(ValueError):
+        sink_of("broker:9092")
+
+
+def test_offset_ranges_find_what_is_new(spark, monkeypatch):
+    monkeypatch.setattr(offsets, "BUCKET", 10)
+    taken = [(0, i) for i in range(5, 38)] + [(0, i) for i in (50, 51, 60)] + [(3, 0)] + [(0, 5)]
+    frame = lambda rows: spark.createDataFrame(rows, "kafka_partition int, kafka_offset long")
+    ranges = offsets.offset_ranges(frame(taken))
+    assert sorted(map(tuple, ranges.collect())) == [(0, 5, 37), (0, 50, 51), (0, 60, 60), (3, 0, 0)]
+    every = [(p, i) for p in (0, 1, 3) for i in range(70)]
+    left = offsets.outside_ranges(frame(every), ranges).collect()
+    assert sorted(map(tuple, left)) == sorted(set(every) - set(taken))
+
+
+def test_event_ids_are_asked_for_in_even_parts(spark):
+    parts = offsets.event_ranges([(0, 5, 24), (2, 100, 109)], 10)
+    ids = spark.createDataFrame([(p, i) for p, first, last in [(0, 5, 24), (2, 100, 109)] for i in range(first, last + 1)], "p int, o long")
+    ids = ids.select(event_id(ids.p, ids.o).alias("eventId"))
+    assert [ids.where(p).count() for p in parts] == [10, 10, 10] and ids.where(" OR ".join(parts)).count() == 30
+    assert sorted(map(tuple, ids.select(*offsets.position_of(ids.eventId)).collect()))[-1] == (2, 109)

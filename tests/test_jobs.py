@@ -56,9 +56,12 @@ def test_merge_equals_box_score_of_union(spark, odd):
 def test_merge_job_is_idempotent(spark, odd, tmp_path):
     out = str(tmp_path / "merge")
     new = plan.accepted_events(spark, odd)
-    first = rows_of(store_jobs.incremental_merge_job(spark, odd, new, out).drop("bucket"))
-    second = rows_of(store_jobs.incremental_merge_job(spark, odd, new, out).drop("bucket"))
-    assert first == second
+    store_jobs.start_statistics(spark, odd, out)
+    # The stored events are not read again: the job is not even told where they are.
+    half = rows_of(store_jobs.merge_statistics_job(spark, new.where("kafka_offset % 2 = 0"), out))
+    first = rows_of(store_jobs.merge_statistics_job(spark, new, out))
+    second = rows_of(store_jobs.merge_statistics_job(spark, new, out))
+    assert half != first == second
     assert first == rows_of(store_jobs.incremental_box_score_merge(spark, odd))
 
 
