@@ -15,6 +15,22 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running(values: Column, combine) -> Column:
+    """Every value combined with all values before it, as a running sum or maximum.
+
+    Each pass combines values twice as far apart, so the work grows with the number of values
+    times its logarithm; building the result value by value would copy it every time.
+    """
+
+    distances = F.array(*[F.lit(1 << power) for power in range(28)])
+
+    def pass_over(x: Column, far: Column) -> Column:
+        joined = F.transform(x, lambda v, i: F.when(i >= far, combine(v, F.get(x, i - far))).otherwise(v))
+        return F.when(F.size(x) <= far, x).otherwise(joined)
+
+    return F.aggregate(distances, values, pass_over)
+
+
 def words(text: Column) -> Column:
     """The words of a text, split at ASCII white space; NULL and blank texts have none."""
     inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from courtside.llm.columns import let, saved
+from courtside.llm.columns import let, running, saved
 from courtside.sources.tables import table_path
 
 
@@ -63,50 +63,33 @@ RULES = (
     Rule("chat_app", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
 )
 SPANS = "array<struct<start:int,rank:int,stop:int,key:string>>"
+BLOCK_CHARS = 1024
 
 
 def match_spans(text: Column, rule: Rule, rank: int) -> Column:
     """Where ``rule`` matches, in characters; the end is exclusive.
 
-    The text between matches and the matches themselves alternate, so the position of a match
-    is the length of everything before it.
+    The text between matches and the matches themselves alternate, so a match ends where the lengths of
+    all gaps and matches up to it add up to.
     """
     pattern = F.lit(rule.pattern)
+    matches = F.zip_with(
+        F.regexp_extract_all(text, pattern, F.lit(0)),
+        F.regexp_extract_all(text, pattern, F.lit(rule.group)),
+        lambda whole, part: F.struct(F.length(whole).alias("size"), (F.length(part) >= rule.least).alias("counts")),
+    )
 
-    def place(matches: Column, gaps: Column) -> Column:
-        sizes = F.zip_with(gaps, matches, lambda g, m: F.struct(F.length(g["whole"]).alias("gap"), m.alias("m")))
-        return F.aggregate(
-            F.filter(sizes, lambda s: s["m"].isNotNull()),
-            F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found")),
-            lambda acc, s: let(
-                acc["at"] + s["gap"],
-                lambda start: let(
-                    start + F.length(s["m"]["whole"]),
-                    lambda stop: F.struct(
-                        stop.alias("at"),
-                        F.when(F.length(s["m"]["part"]) < rule.least, acc["found"])
-                        .otherwise(
-                            F.concat(
-                                acc["found"],
-                                F.array(
-                                    F.struct(
-                                        start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.lit(rule.key).alias("key")
-                                    )
-                                ),
-                            )
-                        )
-                        .alias("found"),
-                    ),
-                ),
+    def place(found: Column) -> Column:
+        steps = let(F.split(text, rule.pattern), lambda gaps: F.transform(found, lambda m, i: m["size"] + F.length(F.get(gaps, i))))
+        ends = F.zip_with(found, running(steps, lambda a, b: a + b), lambda m, stop: F.struct(m.alias("m"), stop.alias("stop")))
+        return F.transform(
+            F.filter(ends, lambda e: e["m"]["counts"]),
+            lambda e: F.struct(
+                (e["stop"] - e["m"]["size"]).alias("start"), F.lit(rank).alias("rank"), e["stop"].alias("stop"), F.lit(rule.key).alias("key")
             ),
-            lambda acc: acc["found"],
         )
 
-    whole = F.regexp_extract_all(text, pattern, F.lit(0))
-    part = F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    matches = F.zip_with(whole, part, lambda w, p: F.struct(w.alias("whole"), p.alias("part")))
-    gaps = F.transform(F.split(text, rule.pattern), lambda g: F.struct(g.alias("whole")))
-    return F.when(F.regexp_like(text, pattern), place(matches, gaps)).otherwise(F.array().cast(SPANS))
+    return F.when(F.regexp_like(text, pattern), let(matches, place)).otherwise(F.array().cast(SPANS))
 
 
 def blob_id(text: Column) -> Column:
@@ -147,9 +130,10 @@ def path_findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...
     """Every version of every path with its ``blob`` and the ``spans`` that the current ``rules`` found in it."""
     current = F.array(*[F.lit(r.key) for r in rules])
     found = ledger.where(F.size("found") > 0).groupBy("blob").agg(F.flatten(F.collect_list("found")).alias("spans"))
-    found = found.select(
-        "blob", F.sort_array(F.array_distinct(F.filter("spans", lambda s: F.array_contains(current, s["key"])))).alias("spans")
-    )
+    kept = F.sort_array(F.filter("spans", lambda s: F.array_contains(current, s["key"])))
+    # Repeated ledger rows repeat their spans, which stand side by side once they are sorted.
+    once = let(kept, lambda x: F.filter(x, lambda s, i: (i == 0) | (s != F.get(x, i - 1))))
+    found = found.select("blob", once.alias("spans"))
     paths = versions.select("path", blob_id(F.col("text")).alias("blob"))
     return paths.join(found, "blob", "left").select("path", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
@@ -167,20 +151,30 @@ def scan_documents(documents: DataFrame, ledger: DataFrame | None = None) -> tup
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by ``[secret]``; overlapping spans give one mark."""
-    merged = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.when(
-            s["start"] >= acc["at"],
-            F.struct(
-                s["stop"].alias("at"),
-                F.concat(acc["out"], F.substr(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit("[secret]")).alias("out"),
-            ),
-        ).otherwise(F.struct(F.greatest(acc["at"], s["stop"]).alias("at"), acc["out"].alias("out"))),
-        lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, merged).otherwise(text)
+    """``text`` with every span replaced by ``[secret]``; overlapping spans give one mark.
+
+    ``spans`` are sorted by ``start``. The text is cut into blocks once, so taking a piece out of it
+    does not count characters from the beginning each time.
+    """
+
+    def piece(blocks: Column, start: Column, stop: Column) -> Column:
+        first = F.floor(start / BLOCK_CHARS).cast("int")
+        last = F.floor((stop - 1) / BLOCK_CHARS).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.when(stop > start, F.substr(near, start - first * BLOCK_CHARS + 1, stop - start)).otherwise("")
+
+    def marked(blocks: Column, reached: Column) -> Column:
+        def before(span: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(reached, i - 1)).otherwise(0)
+            return F.when(span["start"] >= done, F.concat(piece(blocks, done, span["start"]), F.lit("[secret]"))).otherwise("")
+
+        rest = piece(blocks, F.element_at(reached, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, before), ""), rest)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), F.lit(0))
+    reached = running(F.transform(spans, lambda s: s["stop"]), F.greatest)
+    cut = let(F.struct(blocks.alias("blocks"), reached.alias("reached")), lambda c: marked(c["blocks"], c["reached"]))
+    return F.when(F.size(spans) > 0, cut).otherwise(text)
 
 
 def redacted_documents(documents: DataFrame) -> DataFrame:

@@ -12,8 +12,12 @@ thirty-five bytes is exchanged:
    whole is settled by its hash; each shard first settles its own copies.
 2. Anchors that stand in different stretches need a look at the text. Those stretches are dealt
    to shards, which find equal strings by suffix arrays and common prefixes.
-3. An anchor with very many stretches is split over several shards. Their sorted strings are
-   then merged by ranges.
+3. An anchor with very many stretches is split over several shards. Their equal strings are
+   then found by grouping them.
+
+A part of all texts that stands in ever new surroundings would bring a row for each of them to one task.
+A sample of the documents shows such anchors beforehand, and they are split before the exchange. The sample
+decides only where rows go, never what is removed.
 """
 
 from __future__ import annotations
@@ -32,9 +36,13 @@ from courtside.sources.tables import table_path
 LENGTH = 100
 ANCHOR = 32
 SPLIT = 4096  # stretches of one anchor in a shard
+SAMPLED = 50  # one document in so many is looked at for common anchors
+COMMON = 16 * SPLIT  # stretches from which on an anchor is split before the exchange
+MOST_COMMON = 10_000
 BLOCK_BYTES = 1 << 20  # a block takes about 150 times its size in working memory
 _VALUES = byte_values()
 STRETCH = "anchor long, stretch long, doc_id long, first int, last int, shard int"
+NO_ANCHORS = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
 
 
 def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -74,9 +82,12 @@ def _earlier(anchor, whole, doc, first) -> tuple[np.ndarray, np.ndarray]:
     return order, np.append(False, (a[1:] == a[:-1]) & (w[1:] == w[:-1]))[: len(order)]
 
 
-def _shard_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All stretches of a shard's texts. ``shard`` is -1 for those that a copy in the same batch settles;
-    they need no exchange by anchor and are spread by document."""
+def _shard_stretches(batches: Iterator[pd.DataFrame], common: tuple[np.ndarray, np.ndarray] = NO_ANCHORS) -> Iterator[pd.DataFrame]:
+    """All stretches of a task's texts, with the exchange (``deal``) that each one takes part in.
+
+    ``shard`` is -1 for those that a copy in the same batch settles; they are spread by document.
+    ``common`` anchors, given with their number of shards, get their shard from 1 on here. All others have 0.
+    """
     for batch in batches:
         ids, found = batch["doc_id"].to_numpy(), []
         for at, data, starts in chunks(batch["text"].tolist()):
@@ -86,10 +97,22 @@ def _shard_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if found:
             anchor, whole, doc, first, last = (np.concatenate(c) for c in zip(*found, strict=True))
             order, again = _earlier(anchor, whole, doc, first)
-            anchor = np.where(again, mixed(doc[order].astype(np.uint64)).view(np.int64), anchor[order])
-            yield pd.DataFrame(
-                {"anchor": anchor, "stretch": whole[order], "doc_id": doc[order], "first": first[order].astype("i4"), "last": last[order].astype("i4"), "shard": np.where(again, -1, 0).astype("i4")}
-            )
+            anchor, whole, doc = anchor[order], whole[order], doc[order]
+            shard = np.zeros(len(anchor), dtype=np.int64)
+            if len(common[0]):
+                at = np.searchsorted(common[0], anchor).clip(max=len(common[0]) - 1)
+                shard = np.where(common[0][at] == anchor, 1 + whole % common[1][at], 0)
+            spread = mixed(np.where(again, doc, anchor + shard).astype(np.uint64)).view(np.int64)
+            columns = {"anchor": anchor, "stretch": whole, "doc_id": doc, "first": first[order].astype("i4"), "last": last[order].astype("i4")}
+            yield pd.DataFrame(columns | {"shard": np.where(again, -1, shard).astype("i4"), "deal": np.where(again | (shard > 0), spread, anchor)})
+
+
+def common_anchors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most common anchors of a sample of the documents, sorted, and how many shards each one needs."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).mapInPandas(_shard_stretches, f"{STRETCH}, deal long")
+    counts = sample.groupBy("anchor").agg((F.count("*") * SAMPLED).alias("n")).where(F.col("n") >= COMMON)
+    rows = sorted((r.anchor, -(-r.n // SPLIT)) for r in counts.orderBy(F.desc("n")).limit(MOST_COMMON).collect())
+    return tuple(np.array(column, dtype=np.int64) for column in zip(*rows)) if rows else NO_ANCHORS
 
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,6 +124,8 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = rows.iloc[order]
     yield rows[again].assign(shard=np.int32(-1))
     rows = rows[~again]
+    yield rows[rows["shard"] > 0]
+    rows = rows[rows["shard"] == 0]
     _, which, count = np.unique(rows["anchor"].to_numpy(), return_inverse=True, return_counts=True)
     shards = -(-count[which] // SPLIT) if len(rows) else count
     # Split anchors use shards from 1 on, so that the merge can tell them from whole ones.
@@ -136,10 +161,20 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     sa, group, doc, place = sa[order], group[order], doc[order], place[order]
     again = np.append(False, group[1:] == group[:-1])[: len(group)]
     split = ~again & (rows["shard"].to_numpy()[owner[sa]] > 0)
-    keep = np.flatnonzero(again | split)
-    start = place[keep].astype("i4")
-    strings = [text[s : s + LENGTH].tobytes() if more else None for s, more in zip(sa[keep], split[keep], strict=True)]
-    return pd.DataFrame({"doc_id": doc[keep], "start": start, "stop": start + np.int32(LENGTH), "bytes": strings})
+    first = place[split].astype("i4")
+    strings = [text[s : s + LENGTH].tobytes() for s in sa[split]]
+    passed = pd.DataFrame({"doc_id": doc[split], "start": first, "stop": first + np.int32(LENGTH), "bytes": strings})
+    start, stop, doc = _runs(doc[again], place[again])
+    return pd.concat([pd.DataFrame({"doc_id": doc, "start": start, "stop": stop, "bytes": None}), passed])
+
+
+def _runs(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, stop and document of the runs that strings beginning at ``place`` cover together."""
+    order = np.lexsort((place, doc))
+    doc, place = doc[order], place[order]
+    new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + LENGTH)))[: len(doc)]
+    last = np.append(new[1:], len(doc))[: len(new)] - 1
+    return place[new].astype("i4"), (place[last] + LENGTH).astype("i4"), doc[new]
 
 
 def _shard_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,7 +198,9 @@ def _shard_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Every repeated string or stretch of them: ``doc_id``, ``start`` and ``stop`` in UTF-8 bytes."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInPandas(_shard_stretches, STRETCH).repartition("anchor").mapInPandas(_settle, STRETCH)
+    common = common_anchors(texts)
+    found = texts.mapInPandas(lambda batches: _shard_stretches(batches, common), f"{STRETCH}, deal long")
+    found = found.repartition("deal").drop("deal").mapInPandas(_settle, STRETCH)
     found = saved(found, "stretches")
     wanted = found.where("shard >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "shard", "first", "last")).alias("wanted"))
     dealt = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInPandas(
@@ -192,12 +229,27 @@ def remove_spans(text: str | None, spans) -> tuple[bytes, int, int]:
     return kept, len(data) - len(kept), len(runs)
 
 
+def one_row_each(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with one row for each id, the least text if there are several.
+
+    Only the ids are read to find out whether any is repeated; mostly none is, and the texts stay where they are.
+    """
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts
+    return saved(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "documents")
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
     """Each document's remaining bytes: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``.
 
     A cut can fall inside a character, so ``kept`` is binary. NULL texts are empty; texts shorter
-    than ``LENGTH`` bytes stay whole. ``doc_id`` has to be a whole number, once in the table.
+    than ``LENGTH`` bytes stay whole. ``doc_id`` is a whole number. Rows that share one are versions of
+    one document, and the least text stands for it. Rows without an id have no place in the order and stay whole.
     """
+    nameless = documents.where("doc_id is null").select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("kept"))
+    nameless = nameless.selectExpr("cast(null as long) doc_id", "cast(length(kept) as long) n_bytes", "0L n_removed", "0L n_spans", "kept")
+    documents = one_row_each(documents)
     merged = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,9 +260,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                 out.append((doc, len(kept) + removed, removed, runs, kept))
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    joined = texts.join(merged.hint("shuffle_hash"), "doc_id", "left")
-    return joined.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = documents.join(merged.hint("shuffle_hash"), "doc_id", "left")
+    return joined.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").unionByName(nameless)
 
 
 def document_repeats(spark: SparkSession, store: str) -> DataFrame:

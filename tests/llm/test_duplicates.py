@@ -7,6 +7,7 @@ from courtside.llm import suffix_dedup
 from courtside.llm.components import connected_components
 from courtside.llm.simhash_dedup import fingerprint, fingerprint_links, near_duplicate_groups
 from courtside.llm.suffix_arrays import common_prefixes, suffix_array
+from tests.llm.conftest import prose
 
 
 def _components(nodes, linked):
@@ -77,16 +78,25 @@ def _without_repeats(texts, length=100):
     return out
 
 
-@pytest.mark.parametrize("split", [4096, 2])
-def test_repeated_passages(spark, docs, split, monkeypatch):
+@pytest.mark.parametrize("split, common", [(4096, 65536), (2, 65536), (2, 3)])
+def test_repeated_passages(spark, docs, split, common, monkeypatch):
     small = docs.where("doc_id <> 8")
     passage = "this passage stands in many of the texts, between words that differ from one text to the next one, always"
     rows = [(100 + i, f"{i * 977} before {passage} after {i * 631} " + "é" * (i % 3) + "end " * i) for i in range(12)]
     small = small.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
-    monkeypatch.setattr(suffix_dedup, "SPLIT", split)
+    for name, value in (("SPLIT", split), ("COMMON", common), ("SAMPLED", 50 if common > 3 else 1)):
+        monkeypatch.setattr(suffix_dedup, name, value)
     got = {r[0]: tuple(r[1:4]) + (bytes(r[4]),) for r in suffix_dedup.without_repeats(small).collect()}
     assert got == _without_repeats({r.doc_id: r.text for r in small.collect()})
 
 
+def test_repeated_rows_keep_one_copy(spark):
+    one, other = (prose(seed, 80) for seed in (1, 2))
+    rows = [(1, one), (1, one), (2, other), (2, other + " more"), (3, one), (None, one), (None, None)]
+    got = sorted(suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect(), key=str)
+    kept = [(r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in got]
+    assert sorted(kept, key=str) == sorted([(1, 0, one), (2, 0, other), (3, len(one), ""), (None, 0, one), (None, 0, "")], key=str)
+
+
 def test_no_documents_have_no_repeats(docs):
     assert suffix_dedup.without_repeats(docs.limit(0)).count() == 0
