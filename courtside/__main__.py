@@ -18,10 +18,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from courtside.plans import feed_reports, ingest, player_reports, quality_reports, store_jobs, team_reports
+from courtside.plans import feed_reports, ingest, player_reports, publishing, quality_reports, store_jobs, team_reports
 
-REPORT_MODULES = (player_reports, team_reports, quality_reports, feed_reports, store_jobs, ingest)
-SKIP = {"read_dimensions", "validate_records", "accepted_events", "export_tables", "ingest_job", "ingest_store", "recovered_events"}
+REPORT_MODULES = (player_reports, team_reports, quality_reports, feed_reports, store_jobs, publishing, ingest)
+SKIP = {"read_dimensions", "validate_records", "accepted_events", "export_tables", "ingest_job", "ingest_store", "recovered_events",
+        "write_event_tables", "read_ingested", "new_records", "write_run", "commit_runs", "is_committed", "start_statistics"}
 
 
 def reports() -> dict:
@@ -73,6 +74,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from courtside.session import build_session
     from courtside.sources.tables import write_table
+    from courtside.sources.versions import current_version
     from courtside.sources.wire import kafka_stream
     from courtside.streaming.ingest import record_files_stream, run_ingest
 
@@ -80,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         ingest.ingest_store(spark, args.store, args.output, mode="append" if args.append else "overwrite")
     elif args.command == "statistics":
-        player_reports.player_statistics_job(spark, args.store, args.output, rules=args.rules)
+        player_reports.player_statistics_job(spark, current_version(spark, args.store), args.output, rules=args.rules)
     elif args.command == "stream":
         records = record_files_stream(spark, args.records) if args.records else kafka_stream(spark, args.servers, args.topic)
         for query in run_ingest(records, ingest.read_dimensions(spark, args.store), args.output, available_now=args.once):
@@ -90,7 +92,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "recover":
         ingest.recover_rejects_job(spark, ingest.read_dimensions(spark, args.store), args.output)
     else:
-        table = reports()[args.name](spark, args.store)
+        table = reports()[args.name](spark, current_version(spark, args.store))
         write_table(table, args.output, args.name)
     return 0
 
