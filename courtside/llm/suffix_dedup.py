@@ -12,8 +12,8 @@ thirty-five bytes is exchanged:
    whole is settled by its hash; each shard first settles its own copies.
 2. Anchors that stand in different stretches need a look at the text. Those stretches are dealt
    to shards, which find equal strings by suffix arrays and common prefixes.
-3. An anchor with very many stretches is split over several shards. Their equal strings are
-   then found by grouping them.
+3. An anchor with very many stretches is split over several shards. The strings that are left in
+   each are then dealt by hash to as many merges, which find the equal ones.
 
 A part of all texts that stands in ever new surroundings would bring a row for each of them to one task.
 A sample of the documents shows such anchors beforehand, and they are split before the exchange. The sample
@@ -22,6 +22,7 @@ decides only where rows go, never what is removed.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +42,9 @@ COMMON = 16 * SPLIT  # stretches from which on an anchor is split before the exc
 MOST_COMMON = 10_000
 BLOCK_BYTES = 1 << 20  # a block takes about 150 times its size in working memory
 _VALUES = byte_values()
-STRETCH = "anchor long, stretch long, doc_id long, first int, last int, shard int"
+STRETCH = "anchor long, stretch long, doc_id long, first int, last int, shard int, shards int"
+# Repeated runs, and packed strings of split anchors that have to be merged.
+REPEATS = "doc_id long, start int, stop int, anchor long, bucket int, docs binary, places binary, strings binary"
 NO_ANCHORS = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
 
 
@@ -98,13 +101,14 @@ def _shard_stretches(batches: Iterator[pd.DataFrame], common: tuple[np.ndarray,
             anchor, whole, doc, first, last = (np.concatenate(c) for c in zip(*found, strict=True))
             order, again = _earlier(anchor, whole, doc, first)
             anchor, whole, doc = anchor[order], whole[order], doc[order]
-            shard = np.zeros(len(anchor), dtype=np.int64)
+            shard, shards = np.zeros(len(anchor), dtype=np.int64), np.zeros(len(anchor), dtype="i4")
             if len(common[0]):
                 at = np.searchsorted(common[0], anchor).clip(max=len(common[0]) - 1)
                 shard = np.where(common[0][at] == anchor, 1 + whole % common[1][at], 0)
+                shards = np.where(shard > 0, common[1][at], 0).astype("i4")
             spread = mixed(np.where(again, doc, anchor + shard).astype(np.uint64)).view(np.int64)
             columns = {"anchor": anchor, "stretch": whole, "doc_id": doc, "first": first[order].astype("i4"), "last": last[order].astype("i4")}
-            yield pd.DataFrame(columns | {"shard": np.where(again, -1, shard).astype("i4"), "deal": np.where(again | (shard > 0), spread, anchor)})
+            yield pd.DataFrame(columns | {"shard": np.where(again, -1, shard).astype("i4"), "shards": shards, "deal": np.where(again | (shard > 0), spread, anchor)})
 
 
 def common_anchors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +134,7 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     shards = -(-count[which] // SPLIT) if len(rows) else count
     # Split anchors use shards from 1 on, so that the merge can tell them from whole ones.
     shard = np.where(shards > 1, 1 + rows["stretch"].to_numpy() % np.maximum(shards, 1), 0)
-    yield rows.assign(shard=shard.astype("i4"))[count[which] > 1]
+    yield rows.assign(shard=shard.astype("i4"), shards=shards.astype("i4"))[count[which] > 1]
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,13 +143,13 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"], strict=True):
             data = (text or "").encode("utf-8", "replace")
-            out += [(w["anchor"], w["shard"], doc, w["first"], data[w["first"] : w["last"] + LENGTH]) for w in wanted]
-        yield pd.DataFrame(out, columns=["anchor", "shard", "doc_id", "first", "bytes"])
+            out += [(w["anchor"], w["shard"], w["shards"], doc, w["first"], data[w["first"] : w["last"] + LENGTH]) for w in wanted]
+        yield pd.DataFrame(out, columns=["anchor", "shard", "shards", "doc_id", "first", "bytes"])
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Equal strings in a block of stretches: all but the earliest are repeats; for split anchors
-    the earliest of each is passed on with its bytes."""
+    the earliest of each is passed on to a merge."""
     parts = rows["bytes"].tolist()
     sizes = np.array([len(p) for p in parts])
     text = np.frombuffer(b"".join(parts), dtype=np.uint8)
@@ -161,20 +165,45 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     sa, group, doc, place = sa[order], group[order], doc[order], place[order]
     again = np.append(False, group[1:] == group[:-1])[: len(group)]
     split = ~again & (rows["shard"].to_numpy()[owner[sa]] > 0)
-    first = place[split].astype("i4")
-    strings = [text[s : s + LENGTH].tobytes() for s in sa[split]]
-    passed = pd.DataFrame({"doc_id": doc[split], "start": first, "stop": first + np.int32(LENGTH), "bytes": strings})
-    start, stop, doc = _runs(doc[again], place[again])
-    return pd.concat([pd.DataFrame({"doc_id": doc, "start": start, "stop": stop, "bytes": None}), passed])
-
-
-def _runs(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, stop and document of the runs that strings beginning at ``place`` cover together."""
+    of = rows.iloc[owner[sa[split]]]
+    passed = _packed([text[s : s + LENGTH].tobytes() for s in sa[split]], doc[split], place[split], of["anchor"].to_numpy(), of["shards"].to_numpy())
+    runs = _runs(doc[again], place[again]).assign(anchor=0, bucket=0, docs=None, places=None, strings=None)
+    return pd.concat([runs, passed.assign(doc_id=0, start=0, stop=0)])[runs.columns]
+
+
+def _packed(strings: list[bytes], doc: np.ndarray, place: np.ndarray, anchor: np.ndarray, shards: np.ndarray) -> pd.DataFrame:
+    """Strings with their documents and places, one row for each anchor and bucket. An anchor has as
+    many buckets as shards, so a merge gets about as many strings as a shard."""
+    bucket = np.fromiter(map(zlib.crc32, strings), dtype=np.int64, count=len(strings)) % np.maximum(shards, 1)
+    order = np.lexsort((bucket, anchor))
+    anchor, bucket = anchor[order], bucket[order]
+    edge = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(bucket) != 0)) + 1
+    out = [
+        (anchor[part[0]], bucket[part[0]], doc[order[part]].tobytes(), place[order[part]].tobytes(), b"".join(strings[i] for i in order[part]))
+        for part in np.split(np.arange(len(order)), edge)
+        if len(part)
+    ]
+    return pd.DataFrame(out, columns=["anchor", "bucket", "docs", "places", "strings"])
+
+
+def _merge(rows: pd.DataFrame) -> pd.DataFrame:
+    """Repeated runs among the packed strings of several shards: all but the earliest of equal strings."""
+    doc, place = (np.frombuffer(b"".join(rows[c]), dtype=np.int64) for c in ("docs", "places"))
+    packed = b"".join(rows["strings"])
+    strings = np.array([packed[i : i + LENGTH] for i in range(0, len(packed), LENGTH)], dtype=object)
+    same = pd.factorize(strings)[0]
+    order = np.lexsort((place, doc, same))
+    again = order[1:][same[order[1:]] == same[order[:-1]]]
+    return _runs(doc[again], place[again])
+
+
+def _runs(doc: np.ndarray, place: np.ndarray) -> pd.DataFrame:
+    """The runs that strings beginning at ``place`` cover together."""
     order = np.lexsort((place, doc))
     doc, place = doc[order], place[order]
     new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + LENGTH)))[: len(doc)]
     last = np.append(new[1:], len(doc))[: len(new)] - 1
-    return place[new].astype("i4"), (place[last] + LENGTH).astype("i4"), doc[new]
+    return pd.DataFrame({"doc_id": doc[new], "start": place[new].astype("i4"), "stop": (place[last] + LENGTH).astype("i4")})
 
 
 def _shard_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,17 +231,16 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     found = texts.mapInPandas(lambda batches: _shard_stretches(batches, common), f"{STRETCH}, deal long")
     found = found.repartition("deal").drop("deal").mapInPandas(_settle, STRETCH)
     found = saved(found, "stretches")
-    wanted = found.where("shard >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "shard", "first", "last")).alias("wanted"))
+    wanted = found.where("shard >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "shard", "shards", "first", "last")).alias("wanted"))
     dealt = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInPandas(
-        _texts, "anchor long, shard int, doc_id long, first int, bytes binary"
+        _texts, "anchor long, shard int, shards int, doc_id long, first int, bytes binary"
     )
     dealt = dealt.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-    compared = saved(dealt.mapInPandas(_shard_repeats, "doc_id long, start int, stop int, bytes binary"), "repeats")
-    split = compared.where(F.col("bytes").isNotNull())
-    least = split.groupBy("bytes").agg(F.min(F.struct("doc_id", "start")).alias("least"), F.count("*").alias("n")).where("n > 1")
-    merged = split.join(least, "bytes").where(F.struct("doc_id", "start") != F.col("least"))
+    compared = saved(dealt.mapInPandas(_shard_repeats, REPEATS), "repeats")
+    run = "doc_id long, start int, stop int"
+    merged = compared.where("strings is not null").groupBy("anchor", "bucket").applyInPandas(_merge, run)
     whole = found.where("shard < 0").select("doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("stop"))
-    return whole.unionByName(compared.where(F.col("bytes").isNull()).drop("bytes")).unionByName(merged.select("doc_id", "start", "stop"))
+    return whole.unionByName(compared.where("strings is null").select("doc_id", "start", "stop")).unionByName(merged)
 
 
 def remove_spans(text: str | None, spans) -> tuple[bytes, int, int]:
