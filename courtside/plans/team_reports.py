@@ -90,7 +90,7 @@ def _topic_intervals(spark: SparkSession, store: str) -> DataFrame:
 
     # Several branches of the plan read the events, so the topic is decoded once for all of them.
     checkpoint_dir(spark)
-    columns = ["eventId", "gameId", "timestamp", "playerId", "eventType", "enteringPlayerId", "leavingPlayerId"]
+    columns = ["eventId", "gameId", "timestamp", "teamId", "playerId", "eventType", "enteringPlayerId", "leavingPlayerId"]
     return pos.on_court_intervals(accepted_events(spark, store).select(*columns).checkpoint())
 
 
