@@ -2,24 +2,44 @@
 
 A document is rejected by the first rule that objects to it, and later rules are not
 evaluated for it. So the cascade runs fastest with the rules first that reject most per
-second of work. Both figures are measured on a sample before the cascade runs. The order
-never changes which documents are kept, only how much work that takes.
+second of work. Both figures are measured on a random sample before the cascade runs, and a
+rule's time includes the counts that it reads. The order never changes which documents are
+kept, only how much work that takes.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from courtside.llm.columns import SPACES, covered_length, let, window_hashes, words
+from courtside.llm.columns import SPACES, covered_length, let, window_hashes, word_count, words
 from courtside.sources.tables import table_path
 
 SAMPLE_ROWS = 2000
+SAMPLE_PARTS = 8
 WINDOW = 8
 
 
+def text_lines(text: Column) -> Column:
+    """The lines of a text that have a word."""
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+
+
+def word_characters(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
+
+
+def markup_symbols(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", ""))
+
+
+def duplicates(values: Column) -> Column:
+    """How many values are equal to an earlier one."""
+    return F.size(values) - F.size(F.array_distinct(values))
+
+
 def text_statistics(documents: DataFrame) -> DataFrame:
     """Add to each row's ``doc_id`` and ``text`` the counts that the rules read.
 
@@ -29,18 +49,17 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     NULL and blank texts have zeros.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     counted = documents.select(
-        "doc_id", text.alias("text"), words(text).alias("words"), lines.alias("lines")
+        "doc_id", text.alias("text"), words(text).alias("words"), text_lines(text).alias("lines")
     ).withColumn("windows", window_hashes(F.col("words"), WINDOW))
     return counted.select(
         "doc_id",
         "text",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        word_characters(F.col("text")).cast("long").alias("word_chars"),
+        markup_symbols(F.col("text")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        duplicates(F.col("lines")).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
     )
 
@@ -65,20 +84,46 @@ def repeated_words(windows: Column) -> Column:
     )
 
 
-def default_rules() -> dict[str, Column]:
-    """Rules over ``text_statistics``: each is true for the texts that it rejects."""
+def count_in_place(name: str) -> Column:
+    """A count of ``text_statistics`` worked out from ``text`` where a rule reads it, so that texts
+    which the rule never sees don't pay for it. ``n_words``, which most rules read, stays a column."""
+    text = F.col("text")
+    match name:
+        case "word_chars":
+            return word_characters(text)
+        case "n_symbols":
+            return markup_symbols(text)
+        case "n_lines":
+            return F.size(text_lines(text))
+        case "n_dup_lines":
+            return let(text_lines(text), duplicates)
+        case "n_repeat_words":
+            return let(window_hashes(words(text), WINDOW), repeated_words)
+        case _:
+            return F.col(name)
+
+
+Rules = Callable[[Callable[[str], Column]], Mapping[str, Column]]
+
+
+def default_rules(count: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """Rules over ``text`` and its counts: each is true for the texts that it rejects.
+
+    ``count`` gives a count by name: ``F.col`` reads it from ``text_statistics``,
+    ``count_in_place`` works it out within the rule.
+    """
     n, text = F.greatest("n_words", F.lit(1)), F.col("text")
     capitals = F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))
     letters = F.length(text) - F.length(F.regexp_replace(text, r"\p{L}+", ""))
     return {
         "few_words": F.col("n_words") < 20,
-        "markup_symbols": 10 * F.col("n_symbols") > n,
-        "repeated_lines": (F.col("n_dup_lines") > 3) & (2 * F.col("n_dup_lines") > F.col("n_lines")),
-        "word_length": (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 20 * n),
-        "repeated_passages": 100 * F.col("n_repeat_words") > 30 * n,
+        "markup_symbols": 10 * count("n_symbols") > n,
+        "repeated_lines": (count("n_dup_lines") > 3) & (2 * count("n_dup_lines") > count("n_lines")),
+        "word_length": (count("word_chars") < 2 * n) | (count("word_chars") > 20 * n),
+        "repeated_passages": 100 * count("n_repeat_words") > 30 * n,
         "exclamations": 5 * F.regexp_count(text, F.lit(r"[!?]{2,}")) > n,
         "capitals": 2 * capitals > letters,
-        "no_letters": 2 * letters < F.col("word_chars"),
+        "no_letters": 2 * letters < count("word_chars"),
         "stutter": let(words(text), lambda w: 100 * F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))) > 30 * n),
     }
 
@@ -90,12 +135,14 @@ def _seconds(rows: DataFrame, value: Column) -> tuple[float, int]:
 
 
 def measured_order(rows: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on a sample of at most ``sample_rows`` rows, best first.
+    """Rule names by rejections per second on a random sample of about ``sample_rows`` rows, best first.
 
+    The sample is drawn from the whole table, as its first rows may all come from one source.
     The time of a rule that rejects nothing by looking at nothing is taken off, as every job
     has it. On an empty sample the given order stays.
     """
-    sample = rows.limit(sample_rows).persist()
+    share = min(1.0, sample_rows / max(rows.count(), 1))
+    sample = rows.sample(share, seed=7).repartition(SAMPLE_PARTS).persist()
     try:
         sample.count()
         _seconds(sample, F.lit(False))
@@ -120,14 +167,19 @@ def apply_cascade(rows: DataFrame, rules: Mapping[str, Column], order: list[str]
     return rows.withColumn("rejected_by", verdict)
 
 
-def judge_documents(documents: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
-    """Statistics of every document with ``rejected_by``, by default under ``default_rules``.
+def judge_documents(documents: DataFrame, rules: Rules = default_rules, statistics: bool = True) -> DataFrame:
+    """``doc_id`` of every document and ``rejected_by``, with all ``text_statistics`` if wanted.
 
-    Only ``doc_id`` and ``text`` are read; the result has no other input columns.
+    Without ``statistics``, counts are worked out only for the texts that reach a rule which
+    reads them. Only ``doc_id`` and ``text`` are read; the result has no other input columns.
     """
-    rules = default_rules() if rules is None else rules
-    statistics = text_statistics(documents)
-    return apply_cascade(statistics, rules, measured_order(statistics, rules))
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select("doc_id", text.alias("text"), word_count(text).alias("n_words"))
+    in_place = rules(count_in_place)
+    order = measured_order(texts, in_place)
+    if statistics:
+        return apply_cascade(text_statistics(documents), rules(F.col), order)
+    return apply_cascade(texts, in_place, order).select("doc_id", "rejected_by")
 
 
 def document_rules(spark: SparkSession, store: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def labelled_texts(
@@ -15,13 +15,15 @@ def labelled_texts(
     extra: tuple[str, ...] = (),
     max_rows: int = 6000,
     max_chars: int = 200_000,
+    max_total: int = 100_000_000,
 ) -> pd.DataFrame:
     """At most ``max_rows`` labelled texts with columns ``text``, ``label`` and ``extra``.
 
     ``learn_from`` is a condition on ``doc_id`` naming the rows that may be learned from.
     Rows are picked in the order of a hash of their id, so the pick does not depend on how
     the tables are stored. Texts longer than ``max_chars`` are left out of the sample (they
-    are still scored). NULL labels are skipped; a NULL text counts as an empty one.
+    are still scored), and picking ends at ``max_total`` characters in all. NULL labels are
+    skipped; a NULL text counts as an empty one. Of repeated rows of an id, one is taken.
     """
     picked = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -30,9 +32,12 @@ def labelled_texts(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *extra)
-    rows = texts.where(F.length("text") <= max_chars).join(F.broadcast(picked), "doc_id").toPandas()
-    return rows.sort_values(["doc_id", "text"], ignore_index=True)
+    texts = documents.select("doc_id", F.struct(F.coalesce("text", F.lit("")).alias("text"), *extra).alias("row"))
+    texts = texts.where(F.length("row.text") <= max_chars).join(F.broadcast(picked), "doc_id")
+    single = texts.groupBy("doc_id", "label").agg(F.min("row").alias("row"))
+    so_far = F.sum(F.length("row.text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = single.withColumn("so_far", so_far).where(F.col("so_far") <= max_total).select("doc_id", "label", "row.*")
+    return rows.toPandas().sort_values("doc_id", ignore_index=True)
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:

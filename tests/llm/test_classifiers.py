@@ -2,12 +2,14 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm.quality_classifier import document_quality, fit_quality, quality_score
 from courtside.llm.tokens import chunks, word_hashes
-from courtside.llm.toxicity import document_toxicity, fit_toxicity, language_threshold, toxicity_score
+from courtside.llm.toxicity import best_threshold, document_toxicity, fit_toxicity, language_threshold, language_thresholds, toxicity_score
+from courtside.llm.training import labelled_texts
 
 
 def test_word_hashes_tell_words_apart():
@@ -35,3 +37,28 @@ def test_odd_rows_get_scores(spark, docs):
         quality, toxic = fit_quality(docs, known, F.lit(True)), fit_toxicity(docs, known, F.lit(True))
         rows = docs.select("doc_id", quality_score(quality).alias("q"), toxicity_score(toxic).alias("t"), language_threshold(toxic).alias("l")).collect()
         assert len(rows) == 11 and all(0 <= x <= 1 for r in rows for x in (r.q, r.t, r.l))
+
+
+def test_thresholds_have_the_best_f1_of_their_language():
+    rng = np.random.default_rng(5)
+    y = rng.integers(0, 2, 200)
+    scores = np.round(np.clip(0.3 * y + rng.random(200) * 0.7, 0, 1), 2)
+    langs = np.array(["en", "fr", None, "de"], dtype=object)[rng.integers(0, 4, 200)]
+    y[langs == "de"] = 0
+    f1 = lambda t, s, y: 2 * ((s >= t) & (y == 1)).sum() / ((s >= t).sum() + y.sum())
+    found = language_thresholds(scores, y, langs)
+    assert found.keys() == {"en", "fr", "de"} and found["de"] == 0.5
+    for lang in ("en", "fr"):
+        s, known = scores[langs == lang], y[langs == lang]
+        assert f1(found[lang], s, known) == max(f1(t, s, known) for t in s)
+    assert best_threshold(np.array([]), np.array([])) == 0.5
+
+
+def test_training_texts_are_bounded_and_single(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 12)], "doc_id long, quality int")
+    pick = lambda **limits: labelled_texts(docs.union(docs), labels, "quality", F.lit(True), ("lang",), **limits)
+    every = pick()
+    assert every.doc_id.tolist() == [1, 2, 3, 4, 5, 6, 7, 9, 10, 11]  # the eighth text is too long
+    some = pick(max_total=700)
+    assert 0 < len(some) < len(every) and some.text.str.len().sum() <= 700
+    assert len(pick(max_rows=4, max_chars=10**6)) == 4
