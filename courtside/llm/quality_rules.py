@@ -134,15 +134,18 @@ def _seconds(rows: DataFrame, value: Column) -> tuple[float, int]:
     return time.perf_counter() - began, hits
 
 
-def measured_order(rows: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on a random sample of about ``sample_rows`` rows, best first.
+def random_rows(rows: DataFrame, about: int = SAMPLE_ROWS) -> DataFrame:
+    """About so many rows, drawn from the whole table, as its first rows may all come from one source."""
+    return rows.sample(min(1.0, about / max(rows.count(), 1)), seed=7).repartition(SAMPLE_PARTS)
+
+
+def measured_order(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
+    """Rule names by rejections per second on the rows of ``sample``, best first.
 
-    The sample is drawn from the whole table, as its first rows may all come from one source.
     The time of a rule that rejects nothing by looking at nothing is taken off, as every job
     has it. On an empty sample the given order stays.
     """
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = rows.sample(share, seed=7).repartition(SAMPLE_PARTS).persist()
+    sample = sample.persist()
     try:
         sample.count()
         _seconds(sample, F.lit(False))
@@ -174,12 +177,12 @@ def judge_documents(documents: DataFrame, rules: Rules = default_rules, statisti
     reads them. Only ``doc_id`` and ``text`` are read; the result has no other input columns.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", text.alias("text"), word_count(text).alias("n_words"))
+    counted = lambda rows: rows.select("doc_id", text.alias("text"), word_count(text).alias("n_words"))
     in_place = rules(count_in_place)
-    order = measured_order(texts, in_place)
+    order = measured_order(counted(random_rows(documents.select("doc_id", "text"))), in_place)
     if statistics:
         return apply_cascade(text_statistics(documents), rules(F.col), order)
-    return apply_cascade(texts, in_place, order).select("doc_id", "rejected_by")
+    return apply_cascade(counted(documents), in_place, order).select("doc_id", "rejected_by")
 
 
 def document_rules(spark: SparkSession, store: str) -> DataFrame:
