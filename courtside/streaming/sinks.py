@@ -1,4 +1,9 @@
-"""Keyed upserts of micro-batch results into bucketed Parquet tables."""
+"""Keyed upserts of micro-batch results into Parquet tables that are divided into blocks.
+
+A block holds keys that were given out one after another, such as the games of some weeks. A
+batch mostly brings recent keys, so the files of older blocks are neither read nor written,
+however long the history is.
+"""
 
 from __future__ import annotations
 
@@ -19,34 +24,36 @@ def _exists(spark, path: str) -> bool:
         raise
 
 
-def upsert(batch: DataFrame, keys: list[str], bucket: Column, path: str, replace_whole: list[str] | None = None) -> None:
-    """Replace the rows of ``batch``'s keys in the table at ``path``.
+def block_of(number: Column, size: int = 1024) -> Column:
+    """The block of a key that is numbered in sequence: ``size`` neighbours share one, NULL has -1."""
+    return F.coalesce(F.floor(number / size), F.lit(-1)).cast("long")
+
+
+def upsert(batch: DataFrame, keys: list[str], block: Column, path: str, replace_whole: list[str] | None = None) -> DataFrame:
+    """Replace the rows of ``batch``'s keys in the table at ``path``, and return all rows of the blocks written.
 
-    The table is partitioned by ``bucket`` (a function of the keys); only
-    buckets holding a key of the batch are rewritten, with dynamic partition
-    overwrite. Rows carry full current values, never increments, so replaying
-    a batch writes the same table. With ``replace_whole`` every existing row
-    sharing those columns with a batch row is replaced (a game's whole set).
+    The table is partitioned by ``block`` (a function of the keys); only blocks holding a key of
+    the batch are read and rewritten, with dynamic partition overwrite. Rows carry full current
+    values, never increments, so replaying a batch writes the same table. With ``replace_whole``
+    every existing row sharing those columns with a batch row is replaced (a game's whole set).
+    An empty batch changes nothing.
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
-    batch = batch.withColumn("bucket", bucket).persist()
+    batch = batch.withColumn("block", block).persist()
     match = replace_whole or keys
-    if _exists(spark, path):
-        touched = batch.select("bucket").distinct()
-        current = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
+    merged = batch
+    # One number for each block of the batch. As literals they select folders before any file is opened.
+    touched = [row.block for row in batch.select("block").distinct().collect()]
+    if touched and _exists(spark, path):
+        current = spark.read.parquet(path).where(F.col("block").isin(touched))
         batch_keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in match]).distinct()
         cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in match])
         kept = current.join(batch_keys, cond, "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns))
-    else:
-        merged = batch
+        merged = kept.unionByName(batch)
     # Cut lineage: the plan must not read the files it is about to replace.
     merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    if touched:
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block").parquet(path)
     batch.unpersist()
-
-
-def bucket_of(col: Column, buckets: int = 64) -> Column:
-    """Bucket of a key value; NULL keys share bucket -1."""
-    return F.coalesce(F.pmod(F.xxhash64(col), F.lit(buckets)), F.lit(-1)).cast("int")
+    return merged.drop("block")
