@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from courtside.llm.decontamination import document_contamination
 from courtside.llm.mixing import mixed_documents, plan_mixture, rotating_schedule, source_sizes
+from courtside.llm.preference_format import preference_examples
 from courtside.llm.secret_scan import document_secrets
 from courtside.llm.simhash_dedup import document_groups
 
@@ -126,3 +127,31 @@ def test_mixture_follows_the_schedule_over_time(spark):
         for t in np.linspace(0.1, 1, 10):
             due = (s.start * t + (s.stop - s.start) * t * t / 2) / ((s.start + s.stop) / 2)
             assert abs(mine["size"][mine.position <= t].sum() / target[s.source] - due) < 0.03
+
+
+def test_preference_examples_equal_a_turn_by_turn_comparison(spark):
+    """Chat turns made up for this test: sides of any length that begin alike, with NULLs and a very long text."""
+    rng = np.random.default_rng(5)
+    texts, roles = ["a", "b", "", None, "<|end|>\n", "é " * 50_000], ["user", "assistant", None]
+    turn = lambda k: (roles[k % 2] if rng.random() < 0.9 else None, texts[min(int(rng.integers(0, 40)) // 8, 4)])
+    pairs = {}
+    for pair in range(80):
+        shared = [turn(k) for k in range(rng.integers(0, 5))]
+        pairs[pair] = [shared + [turn(k) for k in range(rng.integers(0, 4))] for _ in "ab"]
+    pairs[3] = [[("user", texts[5]), ("assistant", "a")], [("user", texts[5]), ("assistant", texts[5])]]
+    rows = [(p, side == 0, k, *t) for p, sides in pairs.items() for side, turns in enumerate(sides) for k, t in enumerate(turns)]
+    rows = [rows[k] for k in rng.permutation(len(rows))] + rows[:20]  # any order, some rows twice
+    turns = spark.createDataFrame(rows, "pair_id long, chosen boolean, turn int, role string, text string")
+    got = {r.pair_id: r for r in preference_examples(turns).collect()}
+
+    assert set(got) == {p for p, (a, b) in pairs.items() if a or b}
+    for pair, row in got.items():
+        a, b = ([(role or "user", text or "") for role, text in side] for side in pairs[pair])
+        n = 0
+        while n < min(len(a), len(b)) and a[n] == b[n]:
+            n += 1
+        assert row.n_shared == n
+        assert row.prompt == "".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in a[:n])
+        for pieces, side in ((row.chosen, a[n:]), (row.rejected, b[n:])):
+            want = [piece for role, text in side for piece in ((f"<|{role}|>\n", False), (f"{text}<|end|>\n", role == "assistant"))]
+            assert [tuple(p) for p in pieces] == want
