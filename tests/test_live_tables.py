@@ -65,3 +65,17 @@ def test_later_batches_update_minutes_sessions_scores_and_outcomes(spark, tmp_pa
     assert read("running_score", "gameId", "home_points", "away_points", "plays") == [(1, 5, 1, 3), (2000, 2, 0, 1)]
     hour = F.unix_seconds("hour_start") / 3600
     assert read("hourly_outcomes", hour, "outcome", "records") == [(0, "accepted", 2), (1, "accepted", 1), (1, "late", 1)]
+
+
+def test_state_has_a_partition_for_each_core_at_most(spark, tmp_path):
+    setting, columns = "spark.sql.shuffle.partitions", "kafka_time timestamp, reason string"
+    spark.createDataFrame([], columns).write.parquet(str(tmp_path / "records"))
+    records, before = spark.readStream.schema(columns).parquet(str(tmp_path / "records")), spark.conf.get(setting)
+    spark.conf.set(setting, 64)
+    try:
+        live.start_reject_monitor(records, str(tmp_path / "out"), str(tmp_path / "progress")).awaitTermination()
+        assert spark.conf.get(setting) == "64"
+    finally:
+        spark.conf.set(setting, before)
+    partitions = [p for p in (tmp_path / "progress" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert 0 < len(partitions) <= max(spark.sparkContext.defaultParallelism, 2)
