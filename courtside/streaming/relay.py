@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtside.plans.ingest import Dimensions, validate_records
 from courtside.sources.wire import kafka_sink_options
+from courtside.streaming.sinks import start_stream
 
 
 def clean_payloads(records: DataFrame, dims: Dimensions) -> DataFrame:
     """``value`` of every accepted record, byte for byte as it came, and only its first copy.
 
     On a stream the digests of all payloads so far are kept as state, without an end: a replay is
-    recognised however late it comes. For a long topic let Spark keep state in RocksDB.
+    recognised however late it comes.
     """
     valid = validate_records(records, dims, keep_value=True).where("status = 'accepted'")
     return valid.select("value", F.sha2("value", 256).alias("digest")).dropDuplicates(["digest"]).select("value")
@@ -43,5 +44,4 @@ def start_publishing(
     """
     kind, options = sink_of(servers, topic, folder)
     writer = payloads.select("value").writeStream.format(kind).options(**options).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.outputMode("append").start()
+    return start_stream(payloads.sparkSession, writer.outputMode("append"), available_now)
