@@ -126,8 +126,31 @@ def mixed_documents(documents: DataFrame, schedule=rotating_schedule, max_passes
     return uses.select("doc.*", F.col("_position").alias("position")).orderBy("position", "doc_id")
 
 
+def training_turns(plan: DataFrame) -> DataFrame:
+    """Put the uses of a ``plan_mixture`` in training order: ``turns`` in place of ``positions``.
+
+    They number the document's uses among all uses, from 1, by position and then ``doc_id``. Numbers are
+    given within stretches of training time, each starting after the uses of the stretches before it.
+    """
+    plan = saved(plan, "mixture")
+    stretches = plan.count() // BLOCK_ROWS + 1
+    uses = plan.withColumn("_row", F.monotonically_increasing_id()).select("*", F.explode_outer("positions").alias("_at")).drop("positions")
+    stretch = lambda at: F.floor(at * stretches)
+    counts = plan.select(F.explode("positions").alias("_at")).groupBy(stretch(F.col("_at")).alias("_stretch")).agg(F.count("*").alias("_uses"))
+    # One row for each stretch, not for each use.
+    earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("_stretch", F.coalesce(F.sum("_uses").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_stretch").orderBy("_at", "doc_id")
+    used = uses.where(F.col("_at").isNotNull()).withColumn("_stretch", stretch(F.col("_at")))
+    used = used.withColumn("_turn", F.row_number().over(inside)).join(counts, "_stretch")
+    columns = [c for c in plan.columns if c != "positions"]
+    turns = used.groupBy("_row", *columns).agg(F.sort_array(F.collect_list(F.col("_before") + F.col("_turn"))).alias("turns"))
+    unused = uses.where(F.col("_at").isNull()).select(*columns, F.array().cast("array<bigint>").alias("turns"))
+    return turns.select(*columns, "turns").unionByName(unused)
+
+
 def document_mixture(spark: SparkSession, store: str) -> DataFrame:
-    """How many words of each document of ``store`` the mixture takes, repeats counted."""
-    plan = plan_mixture(spark.read.parquet(table_path(store, "documents")))
-    taken = (F.col("size") * F.size("positions")).cast("long")
-    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    """How many words of each document of ``store`` the mixture takes, repeats counted, and its ``turns`` in training."""
+    plan = training_turns(plan_mixture(spark.read.parquet(table_path(store, "documents"))))
+    taken = (F.col("size") * F.size("turns")).cast("long")
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "turns")

@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from courtside.llm.decontamination import document_contamination
-from courtside.llm.mixing import mixed_documents, plan_mixture, rotating_schedule, source_sizes
+from courtside.llm.mixing import mixed_documents, plan_mixture, rotating_schedule, source_sizes, training_turns
 from courtside.llm.preference_format import preference_examples
 from courtside.llm.secret_scan import document_secrets
 from courtside.llm.simhash_dedup import document_groups
@@ -129,6 +129,15 @@ def test_mixture_follows_the_schedule_over_time(spark):
             assert abs(mine["size"][mine.position <= t].sum() / target[s.source] - due) < 0.03
 
 
+def test_turns_number_all_uses_in_training_order(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "w " * (i % 5), "abc"[i % 7 % 3]) for i in range(900)], "doc_id long, text string, source string")
+    monkeypatch.setattr("courtside.llm.mixing.BLOCK_ROWS", 100)
+    plan = training_turns(plan_mixture(docs)).collect()
+    turns = sorted((turn, r.doc_id) for r in plan for turn in r.turns)
+    assert len(plan) == 900 and any(not r.turns for r in plan) and any(len(r.turns) > 1 for r in plan)
+    assert turns == [(k, r.doc_id) for k, r in enumerate(mixed_documents(docs).collect(), 1)]
+
+
 def test_preference_examples_equal_a_turn_by_turn_comparison(spark):
     """Chat turns made up for this test: sides of any length that begin alike, with NULLs and a very long text."""
     rng = np.random.default_rng(5)
