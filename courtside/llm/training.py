@@ -1,4 +1,4 @@
-"""Labelled training texts for the classifiers: a bounded sample, the same on every run."""
+"""Labelled training texts for the classifiers: all of them, or a bounded sample that is the same on every run."""
 
 from __future__ import annotations
 
@@ -40,6 +40,17 @@ def labelled_texts(
     return rows.toPandas().sort_values("doc_id", ignore_index=True)
 
 
+def all_labelled_texts(documents: DataFrame, labels: DataFrame, label: str, learn_from: Column, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every labelled text, whole, with columns ``doc_id``, ``text``, ``label`` and ``extra``.
+
+    ``learn_from``, NULLs and repeated rows are treated as in :func:`labelled_texts`.
+    """
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(learn_from & F.col("label").isNotNull())
+    known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
+    texts = documents.select("doc_id", F.struct(F.coalesce("text", F.lit("")).alias("text"), *extra).alias("row"))
+    return texts.join(known, "doc_id").groupBy("doc_id", "label").agg(F.min("row").alias("row")).select("doc_id", "label", "row.*")
+
+
 def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(z, -30, 30)))
 
@@ -55,3 +66,9 @@ class Adagrad:
         for name, g in gradients.items():
             self.seen[name] += g * g
             self.weights[name] -= self.rate * g / np.sqrt(self.seen[name])
+
+    def step_rows(self, name: str, rows: np.ndarray, g: np.ndarray) -> None:
+        """A step of some rows of a weight; those of the others would be zero."""
+        seen = self.seen[name][rows] + g * g
+        self.seen[name][rows] = seen
+        self.weights[name][rows] -= self.rate * g / np.sqrt(seen)

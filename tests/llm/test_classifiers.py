@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from courtside.llm.quality_classifier import document_quality, fit_quality, quality_score
 from courtside.llm.tokens import chunks, word_hashes
-from courtside.llm.toxicity import best_threshold, document_toxicity, fit_toxicity, language_threshold, language_thresholds, toxicity_score
-from courtside.llm.training import labelled_texts
+from courtside.llm.toxicity import best_threshold, document_toxicity, fit_toxicity, language_threshold, language_thresholds, toxicity_score, words_seen
+from courtside.llm.training import all_labelled_texts, labelled_texts
 
 
 def test_word_hashes_tell_words_apart():
@@ -62,3 +62,17 @@ def test_training_texts_are_bounded_and_single(spark, docs):
     some = pick(max_total=700)
     assert 0 < len(some) < len(every) and some.text.str.len().sum() <= 700
     assert len(pick(max_rows=4, max_chars=10**6)) == 4
+
+
+def test_toxicity_learns_from_all_labelled_texts_in_shares(spark, monkeypatch):
+    # Texts made up for the test. The only toxic one with "grobble" in it is longer than 200,000 characters.
+    texts = [(i, ("you utter blarg " if i % 3 == 0 else "a calm day ") + f"w{i % 17} w{i % 5}", "en") for i in range(600)]
+    docs = spark.createDataFrame([*texts, (600, "grobble " + "calm " * 50_000, "en")], "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) toxic")
+    every = all_labelled_texts(docs.union(docs), labels, "toxic", F.lit(True), ("lang",))
+    assert every.count() == 601 and every.where("length(text) > 200000").count() == 1
+    seen, n = words_seen(every)
+    assert n.tolist() == [400, 201] and seen.sum(axis=0).max() <= 601
+    monkeypatch.setattr("courtside.llm.toxicity.SHARE_TEXTS", 100)
+    scored = docs.join(labels, "doc_id").withColumn("score", toxicity_score(fit_toxicity(docs.repartition(6), labels, F.lit(True)))).where("doc_id < 600")
+    assert scored.where("(score >= 0.5) = (toxic = 1)").count() == 600
