@@ -34,6 +34,23 @@ def test_a_batch_rewrites_only_the_blocks_of_its_keys(spark, tmp_path):
     assert files(path, 0) == old and put([]) == set()
 
 
+def test_a_derived_table_is_made_anew_for_the_blocks_of_a_batch(spark, tmp_path):
+    path, best = str(tmp_path / "scores"), str(tmp_path / "best")
+    derived = {best: lambda rows: rows.groupBy("game").agg(F.max("points").alias("points"))}
+    put = lambda rows: upsert(spark.createDataFrame(rows, SCHEMA), ["game", "player"], block_of(F.col("game")), path, derived=derived)
+    stored = lambda: {tuple(r) for r in spark.read.parquet(best).select("game", "points").collect()}
+
+    put([])
+    assert not Path(best).exists()
+    put([(1, 1, 2), (1, 2, 5), (2, 1, 3), (1024, 1, 4), (None, 1, 6)])
+    assert stored() == {(1, 5), (2, 3), (1024, 4), (None, 6)}
+    old = files(best, 1)
+    # The best player of game 1 loses points; game 2 is in the same block and keeps its row.
+    put([(1, 2, 1), (3, 1, 0)])
+    assert stored() == {(1, 2), (2, 3), (3, 0), (1024, 4), (None, 6)}
+    assert files(best, 1) == old
+
+
 def test_live_box_score_starts_without_accepted_events(spark, tmp_path):
     columns = "eventType string, playerId long, gameId long, shotType string, madeShot boolean, passOutcome string"
     spark.createDataFrame([], columns).write.parquet(str(tmp_path / "events"))
